@@ -39,8 +39,9 @@ def lineitem_discount_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lineitem_month_of_year_mean(spark: SparkSession, root: str) -> DataFrame:
-    """Mean quantity per month of ship date, years pooled."""
-    return summary.mean_series(read_table(spark, root, "lineitem"), "l_quantity", "l_shipdate", "month_of_year")
+    """Mean quantity per month of ship date, years pooled; lines without a ship date have no month."""
+    li = read_table(spark, root, "lineitem").where(F.col("l_shipdate").isNotNull())
+    return summary.mean_series(li, "l_quantity", "l_shipdate", "month_of_year")
 
 
 def lineitem_price_fit(spark: SparkSession, root: str) -> DataFrame:

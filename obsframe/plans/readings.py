@@ -287,9 +287,10 @@ def ols_fit_all_pairs(spark: SparkSession, root: str) -> DataFrame:
     t = _typed(spark, root, with_codes=True, dated=False)
     listed = codes(spark, root).select("measure")
     fits = reg.ols_fit_pairs(t, MEASURES)
-    return fits.join(F.broadcast(listed.withColumnRenamed("measure", "y_measure")), "y_measure", "left_semi").join(
+    kept = fits.join(F.broadcast(listed.withColumnRenamed("measure", "y_measure")), "y_measure", "left_semi").join(
         F.broadcast(listed.withColumnRenamed("measure", "x_measure")), "x_measure", "left_semi"
     )
+    return kept.select(*fits.columns)
 
 
 def ols_fit_by_year(spark: SparkSession, root: str) -> DataFrame:
