@@ -100,28 +100,49 @@ def predict_values(df: DataFrame, y: str | Column, x: str | Column) -> DataFrame
 def ols_fit_pairs(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """A fit for every ordered pair of measures (a measure with itself included).
 
-    Each row emits one ``(y_measure, x_measure, y, x)`` tuple per pair inside
-    its task, and one grouped aggregate fits all pairs: the partial aggregate
-    holds ``len(measures)**2`` buffers per task, so nothing but those buffers
-    is shuffled.
+    Both directions of a pair are fitted over the same complete rows, so the
+    job aggregates each unordered pair once: every row emits one
+    ``(pair, a, b)`` tuple per unordered pair where both values are present,
+    and one grouped aggregate keeps count, means, variances and covariance
+    per pair (the same mergeable buffers ``regr_slope`` uses). The partial
+    aggregate holds one buffer set per pair and task, so only those buffers
+    are shuffled. ``slope(y on x) = cov / var(x)``, NULL when ``var(x)`` is 0.
     """
-    pairs = [
-        F.struct(F.lit(ym).alias("y_measure"), F.lit(xm).alias("x_measure"), F.col(ym).alias("y"), F.col(xm).alias("x"))
-        for ym in measures
-        for xm in measures
+    measures = list(measures)
+    pairs = [(i, j) for i in range(len(measures)) for j in range(i, len(measures))]
+    tuples = [
+        F.when(
+            F.col(measures[i]).isNotNull() & F.col(measures[j]).isNotNull(),
+            F.struct(F.lit(k).alias("pair"), F.col(measures[i]).alias("a"), F.col(measures[j]).alias("b")),
+        )
+        for k, (i, j) in enumerate(pairs)
     ]
-    long = df.select(F.inline(F.array(*pairs))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    fits = long.groupBy("y_measure", "x_measure").agg(*ols_aggs("y", "x"))
-    every_pair = df.sparkSession.createDataFrame(
-        [(ym, xm) for ym in measures for xm in measures], "y_measure string, x_measure string"
+    present = df.select(F.explode(F.filter(F.array(*tuples), lambda t: t.isNotNull())).alias("t")).select("t.*")
+    moments = present.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("a").alias("mean_a"),
+        F.avg("b").alias("mean_b"),
+        F.var_pop("a").alias("var_a"),
+        F.var_pop("b").alias("var_b"),
+        F.covar_pop("a", "b").alias("cov"),
     )
-    return every_pair.join(fits, ["y_measure", "x_measure"], "left").select(
-        "y_measure",
-        "x_measure",
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        "intercept",
-        "slope",
+    names = df.sparkSession.createDataFrame(
+        [(k, measures[i], measures[j]) for k, (i, j) in enumerate(pairs)], "pair int, a_name string, b_name string"
     )
+    joined = names.join(F.broadcast(moments), "pair", "left")
+
+    def direction(y: str, x: str) -> DataFrame:
+        slope = F.when(F.col(f"var_{x}") > 0, F.col("cov") / F.col(f"var_{x}"))
+        return joined.select(
+            F.col(f"{y}_name").alias("y_measure"),
+            F.col(f"{x}_name").alias("x_measure"),
+            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+            (F.col(f"mean_{y}") - slope * F.col(f"mean_{x}")).alias("intercept"),
+            slope.alias("slope"),
+        )
+
+    both = direction("b", "a").unionByName(direction("a", "b").where(F.col("y_measure") != F.col("x_measure")))
+    return both
 
 
 def impute_by_fit(df: DataFrame, target: str, predictor: str, keep: Sequence[str]) -> DataFrame:

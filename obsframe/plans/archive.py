@@ -15,7 +15,7 @@ from obsframe.sources.tables import read_table
 
 
 def _manifest(spark: SparkSession, root: str) -> DataFrame:
-    return manifest_of(read_table(spark, root, "listing_pages"), row_tag="tr", skip=3)
+    return manifest_of(read_table(spark, root, "listing_pages", spread_small=True), row_tag="tr", skip=3)
 
 
 def listing_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -40,18 +40,18 @@ def fetch_retry_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def manifest_vs_landed(spark: SparkSession, root: str) -> DataFrame:
     """Listed files against downloaded copies, per year and file name."""
-    return fetch.manifest_vs_landed(_manifest(spark, root), read_table(spark, root, "csv_files"))
+    return fetch.manifest_vs_landed(_manifest(spark, root), read_table(spark, root, "csv_files", spread_small=True))
 
 
 def csv_file_validation(spark: SparkSession, root: str) -> DataFrame:
     """Header and line checks of every downloaded file."""
-    return csv.validate_files(read_table(spark, root, "csv_files"))
+    return csv.validate_files(read_table(spark, root, "csv_files", spread_small=True))
 
 
 def land_csv_files(spark: SparkSession, root: str) -> DataFrame:
     """Write the latest copy of each downloaded path into ``<year>/<file_name>``; one row per file."""
     out = output_folder(spark, "land_csv_files", root)
-    return csv.land_files(read_table(spark, root, "csv_files"), out)
+    return csv.land_files(read_table(spark, root, "csv_files", spread_small=True), out)
 
 
 def load_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,7 @@ def load_observations(spark: SparkSession, root: str) -> DataFrame:
     table next to the landed folders; the loaded rows are returned.
     """
     landed_root = output_folder(spark, "load_observations", root)
-    csv.land_files(read_table(spark, root, "csv_files"), f"{landed_root}/files")
+    csv.land_files(read_table(spark, root, "csv_files", spread_small=True), f"{landed_root}/files")
     lines = csv.split_lines(csv.read_landed(spark, f"{landed_root}/files")).checkpoint(eager=True)
     csv.rejected_lines(lines).write.mode("overwrite").parquet(f"{landed_root}/rejected")
     return csv.loaded_rows(lines)

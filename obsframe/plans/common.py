@@ -10,8 +10,8 @@ from obsframe.sources.tables import read_table
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    """The loaded daily readings (all text)."""
-    return read_table(spark, root, "daily_readings")
+    """The loaded daily readings (all text, parsed per row, so spread when the input has few splits)."""
+    return read_table(spark, root, "daily_readings", spread_small=True)
 
 
 def codes(spark: SparkSession, root: str) -> DataFrame:

@@ -62,4 +62,4 @@ def lineitem_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def pages_listing_manifest(spark: SparkSession, root: str) -> DataFrame:
     """File manifest of generic web pages whose links sit in list items, first three items skipped."""
-    return listing_manifest(read_table(spark, root, "pages"), row_tag="li", skip=3)
+    return listing_manifest(read_table(spark, root, "pages", spread_small=True), row_tag="li", skip=3)
