@@ -14,8 +14,8 @@ no raw value is shuffled or sorted and the output size does not grow with the
 input.
 
 Quantiles are exact: values are first collapsed to ``(value, count)`` per
-group, then running counts locate the two ranks around each requested
-position, so only distinct values per group are ordered.
+group, then range-partitioned running counts locate the two ranks around each
+requested position, so no task orders a whole group.
 """
 
 from __future__ import annotations
@@ -147,6 +147,45 @@ def scatter_grid(df: DataFrame, x: str | Column, y: str | Column, bins: int = DE
     )
 
 
+def running_counts(vc: DataFrame, keys: Sequence[str], value: str = "v", count: str = "c") -> DataFrame:
+    """Add ``first_rank``, ``last_rank`` (0-based ranks a value covers) and ``n`` to per-value counts.
+
+    ``vc`` has one row per (group, distinct value) with the value's count.
+    The running count is a prefix sum in (group, value) order computed
+    without putting a whole group in one task: rows are range-partitioned on
+    (group, value), each task sums its own slice, and a small table of slice
+    totals (one row per slice and group touching it) gives every slice its
+    offset. A group with very many distinct values is thus spread over many
+    tasks.
+    """
+    keys = list(keys)
+    parts = max(vc.sparkSession.sparkContext.defaultParallelism, 1)
+    ranged = vc.repartitionByRange(parts, *keys, value).withColumn("_slice", F.spark_partition_id())
+    totals = ranged.groupBy("_slice", *keys).agg(F.sum(count).alias("_total"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1) if keys else (
+        Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    offsets = totals.select(
+        "_slice",
+        *keys,
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_total").over(whole).alias("n"),
+    )
+    within = Window.partitionBy("_slice", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_run", F.sum(count).over(within))
+    cond = [local["_slice"] == offsets["_slice"]] + [local[k].eqNullSafe(offsets[k]) for k in keys]
+    joined = local.join(F.broadcast(offsets), cond).select(
+        *[local[k] for k in keys],
+        local[value],
+        local[count],
+        (offsets["_offset"] + local["_run"] - local[count]).alias("first_rank"),
+        (offsets["_offset"] + local["_run"] - 1).alias("last_rank"),
+        offsets["n"],
+    )
+    return joined
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -160,21 +199,13 @@ def exact_quantiles(
     (``i * (n - 1) / steps``), so there is no rounding in the rank.
 
     Plan: count each distinct value per group (a partial aggregate), take
-    running counts over the distinct values, and let each distinct value emit
-    only the requested ranks it covers. Returns ``*keys, i, q`` for groups
-    with values.
+    running counts over the distinct values (:func:`running_counts`), and let
+    each distinct value emit only the requested ranks it covers, at most two
+    per probability. Returns ``*keys, i, q`` for groups with values.
     """
     keys = list(keys)
     vc = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
-    grp = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    running = grp.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = vc.select(
-        *keys,
-        "v",
-        (F.sum("c").over(running) - F.col("c")).alias("first_rank"),
-        (F.sum("c").over(running) - 1).alias("last_rank"),
-        F.sum("c").over(grp).alias("n"),
-    )
+    ranked = running_counts(vc, keys)
 
     def lo_rank(i: Column) -> Column:
         return F.floor(i.cast("long") * (F.col("n") - 1) / steps)
@@ -193,8 +224,8 @@ def exact_quantiles(
         "last_rank",
         F.explode(F.filter(F.sequence(F.lit(0), F.lit(steps)), lambda i: covers(lo_rank(i)) | covers(hi_rank(i)))).alias("i"),
     )
-    lo_r = F.floor(F.col("i").cast("long") * (F.col("n") - 1) / steps)
-    hi_r = F.ceil(F.col("i").cast("long") * (F.col("n") - 1) / steps)
+    lo_r = lo_rank(F.col("i"))
+    hi_r = hi_rank(F.col("i"))
     picked = hits.groupBy(*keys, "i").agg(
         F.max(F.when(covers(lo_r), F.col("v"))).alias("lo_v"),
         F.max(F.when(covers(hi_r), F.col("v"))).alias("hi_v"),

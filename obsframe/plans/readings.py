@@ -129,9 +129,17 @@ def numeric_measures_with_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sorted_measure(spark: SparkSession, root: str) -> DataFrame:
-    """All mean temperatures in ascending numeric order, NULLs first (a distributed range sort)."""
-    v = measure_value("temp").alias("value")
-    return readings(spark, root).select(v).orderBy(F.col("value").asc_nulls_first())
+    """All mean temperatures in ascending numeric order, NULLs first (a distributed range sort).
+
+    Equal values may come in any order, so a hash of the reading's station,
+    day and arrival time breaks ties in the sort key: the range partitioner
+    can then split a value (or NULL) that many readings share over several
+    tasks, while the scan still reads only four columns.
+    """
+    r = readings(spark, root)
+    tie = F.xxhash64("station", "obs_date", "loaded_at")
+    keyed = r.select(measure_value("temp").alias("value"), tie.alias("_tie"))
+    return keyed.orderBy(F.col("value").asc_nulls_first(), "_tie").select("value")
 
 
 def column_range(spark: SparkSession, root: str) -> DataFrame:

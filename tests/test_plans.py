@@ -40,3 +40,13 @@ def test_no_python_evaluation_in_analyses(spark, sf001):
 
 def test_odd_folder_present_or_skipped(data_dir):
     assert os.path.isdir(os.path.join(data_dir, "sf0.01"))
+
+
+def test_sorted_measure_is_ascending_with_nulls_first(spark, sf001):
+    values = [r["value"] for r in readings.sorted_measure(spark, sf001).collect()]
+    nulls = sum(1 for v in values if v is None)
+    assert all(v is None for v in values[:nulls])
+    rest = values[nulls:]
+    assert rest == sorted(rest)
+    raw = spark.read.parquet(os.path.join(sf001, "daily_readings.parquet"))
+    assert len(values) == raw.count()
