@@ -160,3 +160,27 @@ def loaded_rows(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The quarantine of :func:`split_lines`: ``path, line_no, line, reason`` of every line not loaded."""
     return lines.where(F.col("reason").isNotNull())
+
+
+def scan_csv_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """All headed ``*.csv`` files under the year folders of ``root`` with Spark's CSV reader, as text.
+
+    Every column is read as text (no inference) and named by the header;
+    ``enforceSchema`` is off, so each file's header is checked against the
+    others and a file with other or reordered columns fails the read instead
+    of being bound by position. Padding is kept. Columns get the loaded names
+    (``max_temp``, ``min_temp``, ...) and ``path`` is ``<year>/<file_name>``.
+    Use :func:`split_lines` instead to load files with damaged lines or
+    headers, which it quarantines rather than failing.
+    """
+    raw = spark.read.csv(
+        root,
+        header=True,
+        enforceSchema=False,
+        recursiveFileLookup=True,
+        pathGlobFilter="*.csv",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+    path = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
+    return raw.select(*[F.col(h).alias(n) for h, n in zip(HEADER_NAMES, LOADED_NAMES)], path.alias("path"))

@@ -10,10 +10,27 @@ import os
 
 import pytest
 
-from obsframe.plans import archive, archive_sql, orders, orders_sql, quality, quality_sql, readings, readings_sql
+from obsframe.plans import (
+    archive,
+    archive_sql,
+    orders,
+    orders_sql,
+    quality,
+    quality_sql,
+    readings,
+    readings_sql,
+    stations,
+    stations_sql,
+)
 from tests.compare import assert_matches
 
-PAIRS = ((readings, readings_sql), (quality, quality_sql), (archive, archive_sql), (orders, orders_sql))
+PAIRS = (
+    (readings, readings_sql),
+    (quality, quality_sql),
+    (archive, archive_sql),
+    (orders, orders_sql),
+    (stations, stations_sql),
+)
 
 
 def _cases():

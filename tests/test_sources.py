@@ -122,3 +122,24 @@ def test_padded_csv_round_trip_and_header_check(spark, sf0001):
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
     with pytest.raises(Exception):
         read_padded_csv_by_year(spark, root, "l_shipdate", ("l_tax", "l_quantity", "l_extendedprice", "l_discount")).collect()
+
+
+def test_scan_csv_dataset_reads_by_header(spark):
+    root = fresh(spark, "scan")
+    good = [
+        (1, "1930/A.csv", 1930, "A.csv", HEADER + "\n" + line("A", "1930-01-01", " -9.0") + "\n", "2021-01-01 00:00:00"),
+        (2, "1931/B.csv", 1931, "B.csv", HEADER + "\n" + line("B", "1931-01-01") + "\n" + line("B", "1931-01-02") + "\n", "2021-01-01 00:00:00"),
+    ]
+    df = spark.createDataFrame(good, "file_id long, path string, year int, file_name string, body string, t string")
+    csv.land_files(df.withColumn("fetched_at", F.to_timestamp_ntz("t")).drop("t"), root)
+    rows = csv.scan_csv_dataset(spark, root).collect()
+    assert sorted((r["station"], r["path"]) for r in rows) == [("A", "1930/A.csv"), ("B", "1931/B.csv"), ("B", "1931/B.csv")]
+    assert [r["temp"] for r in rows if r["station"] == "A"] == [" -9.0"]
+    swapped = HEADER.replace('"TEMP"', '"X"').replace('"DEWP"', '"TEMP"').replace('"X"', '"DEWP"')
+    bad = spark.createDataFrame(
+        [(3, "1932/C.csv", 1932, "C.csv", swapped + "\n" + line("C", "1932-01-01") + "\n", "2021-01-01 00:00:00")],
+        "file_id long, path string, year int, file_name string, body string, t string",
+    )
+    csv.land_files(bad.withColumn("fetched_at", F.to_timestamp_ntz("t")).drop("t"), root)
+    with pytest.raises(Exception):
+        csv.scan_csv_dataset(spark, root).collect()
