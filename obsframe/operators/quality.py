@@ -27,7 +27,7 @@ from obsframe.functions.parse import (
     observation_date,
     unreadable_text,
 )
-from obsframe.operators.summary import restrict_to_listed, unpivot_measures
+from obsframe.operators.summary import restrict_to_listed
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:
@@ -104,27 +104,31 @@ def missing_profile(
 
     Each text falls in one class: NULL; empty after trimming; the measure's
     no-reading code (compared as a number); another decimal number; junk
-    (anything else, NaN included). The five classes add up to ``rows``. All
-    measures are counted in one pass and unpivoted afterwards.
+    (anything else, NaN included). The five classes add up to ``rows``. The
+    class of every measure is computed per row, then the (measure, class)
+    pairs are unpivoted inside the task and counted in one pass.
     """
     table = load_codes(codes)
-    aggs = []
+    classes = []
     for m in measures:
         t = F.trim(F.col(m))
         num = measure_value(m)
         code = table.get(m)
         is_code = (num == F.lit(code)) if code is not None else F.lit(False)
         cls = (
-            F.when(F.col(m).isNull(), F.lit("nulls"))
-            .when(t == "", F.lit("empties"))
-            .when(num.isNull(), F.lit("junks"))
-            .when(is_code, F.lit("codes"))
-            .otherwise(F.lit("numbers"))
+            F.when(F.col(m).isNull(), F.lit(0))
+            .when(t == "", F.lit(1))
+            .when(num.isNull(), F.lit(4))
+            .when(is_code, F.lit(2))
+            .otherwise(F.lit(3))
         )
-        aggs.append(F.count(F.lit(1)).alias(f"{m}__rows"))
-        aggs += [F.count(F.when(cls == c, 1)).alias(f"{m}__{c}") for c in MISSING_CLASSES]
-    wide = df.groupBy(*keys).agg(*aggs)
-    return restrict_to_listed(unpivot_measures(wide, list(keys), measures, ("rows",) + MISSING_CLASSES), codes)
+        classes.append(F.struct(F.lit(m).alias("measure"), cls.alias("cls")))
+    long = df.select(*keys, F.inline(F.array(*classes)))
+    aggs = [F.count(F.lit(1)).alias("rows")] + [
+        F.count(F.when(F.col("cls") == k, 1)).alias(name) for k, name in enumerate(MISSING_CLASSES)
+    ]
+    profile = long.groupBy("measure", *keys).agg(*aggs)
+    return restrict_to_listed(profile, codes).select("measure", *keys, "rows", *MISSING_CLASSES)
 
 
 def delay_days(date: Column, loaded_at: Column) -> Column:

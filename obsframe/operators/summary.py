@@ -11,7 +11,8 @@ A *grain* names how readings are grouped in time:
 Rows whose time is NULL form their own group with NULL keys; grouped results
 are ordered by their keys, NULL first. All statistics of one query run in one
 aggregate, so the input is scanned once and the shuffle carries only partial
-aggregation buffers.
+aggregation buffers. Several measures are unpivoted inside the scan's tasks
+and aggregated by ``measure``, still in one pass.
 """
 
 from __future__ import annotations
@@ -89,11 +90,7 @@ def column_range(df: DataFrame, value: str | Column) -> DataFrame:
 
 
 def unpivot_measures(wide: DataFrame, keys: Sequence[str], measures: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """Turn columns ``<measure>__<field>`` into rows ``(measure, *keys, *fields)``.
-
-    Used after a wide aggregate that computed every measure in one pass; the
-    wide result has one row per group, so this runs on a small frame.
-    """
+    """Turn columns ``<measure>__<field>`` into rows ``(measure, *keys, *fields)``."""
     structs = [
         F.struct(F.lit(m).alias("measure"), *[F.col(f"{m}__{f}").alias(f) for f in fields])
         for m in measures
@@ -101,6 +98,18 @@ def unpivot_measures(wide: DataFrame, keys: Sequence[str], measures: Sequence[st
     return wide.select(*keys, F.inline(F.array(*structs))).select("measure", *keys, *fields)
 
 
+def measures_long(df: DataFrame, measures: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """One row per (input row, measure): ``*keys, measure, v``.
+
+    The rows are generated inside each task and go straight into a partial
+    aggregate, so the unpivot never reaches the shuffle; grouping by
+    ``measure`` keeps one small set of aggregates per row instead of one set
+    per measure, which is cheaper to generate code for and to run.
+    """
+    pairs = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures]
+    return df.select(*keys, F.inline(F.array(*pairs)))
+
+
 def restrict_to_listed(long: DataFrame, codes: DataFrame | None) -> DataFrame:
     """Keep the measures listed in the code table (one row per measure column, so it is broadcast)."""
     if codes is None:
@@ -116,12 +125,12 @@ def describe_measures(
 ) -> DataFrame:
     """Descriptive statistics of several typed measure columns per group, one row per (measure, group).
 
-    ``keys`` are grouping columns of ``df``. All measures are aggregated
-    together in one pass; the wide result is then unpivoted.
+    ``keys`` are grouping columns of ``df``. A measure without values in a
+    group still gets its row, with ``count`` 0.
     """
-    aggs = [a for m in measures for a in describe_aggs(m, prefix=f"{m}__")]
-    wide = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    return restrict_to_listed(unpivot_measures(wide, keys, measures, STAT_NAMES), codes)
+    long = measures_long(df, measures, keys)
+    stats = long.groupBy("measure", *keys).agg(*describe_aggs("v"))
+    return restrict_to_listed(stats, codes).select("measure", *keys, *STAT_NAMES)
 
 
 def mean_measures(
@@ -131,19 +140,16 @@ def mean_measures(
     codes: DataFrame | None = None,
 ) -> DataFrame:
     """Value count and mean of several measures per group, one row per (measure, group)."""
-    aggs = []
-    for m in measures:
-        aggs += [F.count(m).alias(f"{m}__values"), F.avg(m).alias(f"{m}__mean")]
-    wide = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    return restrict_to_listed(unpivot_measures(wide, keys, measures, ("values", "mean")), codes)
+    long = measures_long(df, measures, keys)
+    means = long.groupBy("measure", *keys).agg(F.count("v").alias("values"), F.avg("v").alias("mean"))
+    return restrict_to_listed(means, codes).select("measure", *keys, "values", "mean")
 
 
 def range_measures(df: DataFrame, measures: Sequence[str], codes: DataFrame | None = None) -> DataFrame:
     """Non-NULL count, minimum and maximum of several measures, one row per measure."""
-    aggs = []
-    for m in measures:
-        aggs += [F.count(m).alias(f"{m}__values"), F.min(m).alias(f"{m}__min"), F.max(m).alias(f"{m}__max")]
-    return restrict_to_listed(unpivot_measures(df.agg(*aggs), [], measures, ("values", "min", "max")), codes)
+    long = measures_long(df, measures)
+    ranges = long.groupBy("measure").agg(F.count("v").alias("values"), F.min("v").alias("min"), F.max("v").alias("max"))
+    return restrict_to_listed(ranges, codes).select("measure", "values", "min", "max")
 
 
 def monthly_anomaly(df: DataFrame, value: str | Column, time: str | Column) -> DataFrame:
