@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from obsframe.functions.codes import without_code
 from obsframe.functions.parse import measure_value, observation_date, unreadable_text
