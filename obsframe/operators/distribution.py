@@ -237,17 +237,32 @@ def exact_quantiles(
     return picked.select(*keys, "i", q.alias("q"))
 
 
+def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, steps: int = 100, accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles at ``p = i / steps`` per group (rank error at most ``n / accuracy``): ``*keys, i, q``.
+
+    One mergeable sketch per group, for very large groups where exact ranks
+    are not needed.
+    """
+    keys = list(keys)
+    probs = [i / steps for i in range(steps + 1)]
+    qs = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.percentile_approx(value, probs, accuracy).alias("qs"))
+    return qs.select(*keys, F.posexplode("qs").alias("i", "q"))
+
+
 def quantile_pairs_by(
     df: DataFrame,
     keys: Sequence[str],
     x: str | Column,
     y: str | Column,
     steps: int = 100,
+    approximate: bool = False,
 ) -> DataFrame:
     """Quantile-quantile curve: x and y each sorted on its own and paired by rank.
 
     One row per group present in ``df`` and ``p = 0, 1/steps, ..., 1``:
-    ``*keys, p, x, y``; a column without values gives NULL.
+    ``*keys, p, x, y``; a column without values gives NULL. With
+    ``approximate`` the quantiles come from ``percentile_approx`` sketches
+    instead of exact ranks.
     """
     keys = list(keys)
     base = df.select(*keys, _col(x).alias("x"), _col(y).alias("y"))
@@ -258,7 +273,8 @@ def quantile_pairs_by(
             F.struct(F.lit("y").alias("axis"), F.col("y").alias("v")),
         )),
     )
-    q = exact_quantiles(long, keys + ["axis"], "v", steps)
+    quantiles = approx_quantiles if approximate else exact_quantiles
+    q = quantiles(long, keys + ["axis"], "v", steps)
     curve = q.groupBy(*keys, "i").agg(
         F.max(F.when(F.col("axis") == "x", F.col("q"))).alias("x"),
         F.max(F.when(F.col("axis") == "y", F.col("q"))).alias("y"),

@@ -272,3 +272,13 @@ def test_listing_manifest(spark):
     rows = listing_manifest(pages).orderBy("pos").collect()
     assert [(r["pos"], r["file_name"]) for r in rows] == [(3, "A.csv"), (4, "B.csv"), (6, "C&D.csv")]
     assert rows[0]["file_url"] == "http://h/1930/A.csv"
+
+
+def test_approximate_quantile_pairs_close_to_exact(spark):
+    rows = [(float(i % 97), float((i * 7) % 101)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "x double, y double")
+    exact = {r["p"]: (r["x"], r["y"]) for r in dist.quantile_pairs_by(df, [], "x", "y", 10).collect()}
+    approx_curve = {r["p"]: (r["x"], r["y"]) for r in dist.quantile_pairs_by(df, [], "x", "y", 10, approximate=True).collect()}
+    assert set(exact) == set(approx_curve)
+    for p, (x, y) in exact.items():
+        assert abs(approx_curve[p][0] - x) <= 1.0 and abs(approx_curve[p][1] - y) <= 1.0
