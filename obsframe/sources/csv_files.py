@@ -128,7 +128,7 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """Every data line of every file with its verdict: ``path, line_no, line, reason``.
+    """Every data line of every file with its status: ``path, line_no, line, reason``.
 
     ``line_no`` counts data lines from 1 after the header. ``reason`` is NULL
     for a loadable line, ``bad_header`` for every line of a file whose header
