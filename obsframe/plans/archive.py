@@ -9,7 +9,7 @@ from obsframe.functions.parse import READING_COLUMNS, observation_date
 from obsframe.operators import fetch
 from obsframe.plans.common import output_folder, readings
 from obsframe.sources import csv_files as csv
-from obsframe.sources.layout import read_by_year, with_year_field, write_by_year
+from obsframe.sources.layout import read_by_year, with_year_field, write_by_year, write_partitioned
 from obsframe.sources.listing import listing_manifest as manifest_of
 from obsframe.sources.tables import read_table
 
@@ -57,14 +57,23 @@ def land_csv_files(spark: SparkSession, root: str) -> DataFrame:
 def load_observations(spark: SparkSession, root: str) -> DataFrame:
     """Land the downloaded files, read the year folders back and load them by header name.
 
-    Rejected files and lines are written with their path to a quarantine
-    table next to the landed folders; the loaded rows are returned.
+    Loaded rows and rejected lines (with their path, line number and reason)
+    are stored in one pass as one table with a ``status`` folder each; the
+    loaded rows are returned. Loaded plus rejected lines equal the data lines
+    of the landed files.
     """
     landed_root = output_folder(spark, "load_observations", root)
     csv.land_files(read_table(spark, root, "csv_files", spread_small=True), f"{landed_root}/files")
-    lines = csv.split_lines(csv.read_landed(spark, f"{landed_root}/files")).checkpoint(eager=True)
-    csv.rejected_lines(lines).write.mode("overwrite").parquet(f"{landed_root}/rejected")
-    return csv.loaded_rows(lines)
+    lines = csv.split_lines(csv.read_landed(spark, f"{landed_root}/files"))
+    write_partitioned(csv.sorted_lines(lines), f"{landed_root}/lines", "status")
+    stored = spark.read.parquet(f"{landed_root}/lines")
+    return stored.where(F.col("status") == "loaded").select(*csv.LOADED_NAMES, "path")
+
+
+def rejected_observation_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine stored by :func:`load_observations`: ``path, line_no, line, reason``."""
+    stored = spark.read.parquet(f"{output_folder(spark, 'load_observations', root)}/lines")
+    return stored.where(F.col("status") == "rejected").select("path", "line_no", "line", "reason")
 
 
 def write_by_year_job(spark: SparkSession, root: str) -> DataFrame:

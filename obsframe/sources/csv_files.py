@@ -157,6 +157,25 @@ def loaded_rows(lines: DataFrame) -> DataFrame:
     return good.select(*[F.col("f")[i].alias(name) for i, name in enumerate(LOADED_NAMES)], "path")
 
 
+def sorted_lines(lines: DataFrame) -> DataFrame:
+    """Every line of :func:`split_lines` with its fields and a ``status`` of ``loaded`` or ``rejected``.
+
+    One table holds both outcomes, so a single pass can store the loaded
+    rows and the quarantine together (partitioned by ``status``): the loaded
+    text columns are NULL on rejected lines.
+    """
+    fields = F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), F.lit(1))
+    ok = F.col("reason").isNull()
+    return lines.select(
+        *[F.when(ok, fields[i]).alias(name) for i, name in enumerate(LOADED_NAMES)],
+        "path",
+        "line_no",
+        F.when(~ok, F.col("line")).alias("line"),
+        "reason",
+        F.when(ok, F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
+    )
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The quarantine of :func:`split_lines`: ``path, line_no, line, reason`` of every line not loaded."""
     return lines.where(F.col("reason").isNotNull())

@@ -22,7 +22,10 @@ from pyspark.sql import types as T
 
 
 def write_partitioned(df: DataFrame, root: str, column: str = "year", fmt: str = "parquet", **options: str) -> None:
-    """Write ``df`` under ``root`` with one folder per value of ``column``, replacing those folders."""
+    """Write ``df`` under ``root`` with one folder per value of ``column``, replacing those folders.
+
+    Folders of values that the new rows do not contain are left as they were.
+    """
     (
         df.sortWithinPartitions(column)
         .write.mode("overwrite")

@@ -143,3 +143,15 @@ def test_scan_csv_dataset_reads_by_header(spark):
     csv.land_files(bad.withColumn("fetched_at", F.to_timestamp_ntz("t")).drop("t"), root)
     with pytest.raises(Exception):
         csv.scan_csv_dataset(spark, root).collect()
+
+
+def test_load_job_stores_loaded_and_rejected_lines(spark, sf001):
+    from obsframe.plans import archive
+
+    loaded = archive.load_observations(spark, sf001)
+    rejected = archive.rejected_observation_lines(spark, sf001)
+    files = spark.read.parquet(os.path.join(sf001, "csv_files.parquet"))
+    latest = csv.latest_copies(files)
+    total = sum(r["data_lines"] for r in csv.validate_files(latest).collect())
+    assert loaded.count() + rejected.count() == total
+    assert set(r["reason"] for r in rejected.collect()) <= {"bad_header", "bad_line"}
