@@ -49,9 +49,14 @@ def csv_file_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_csv_files(spark: SparkSession, root: str) -> DataFrame:
-    """Write the latest copy of each downloaded path into ``<year>/<file_name>``; one row per file."""
+    """Write the latest copy of each downloaded path into ``<year>/<file_name>``; one row per file.
+
+    The landing manifest is stored next to the year folders (``files`` and
+    ``manifest`` under the job's output folder).
+    """
     out = output_folder(spark, "land_csv_files", root)
-    return csv.land_files(read_table(spark, root, "csv_files", spread_small=True), out)
+    landed = csv.land_files(read_table(spark, root, "csv_files", spread_small=True), f"{out}/files")
+    return csv.store_manifest(landed, f"{out}/manifest")
 
 
 def load_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +68,8 @@ def load_observations(spark: SparkSession, root: str) -> DataFrame:
     of the landed files.
     """
     landed_root = output_folder(spark, "load_observations", root)
-    csv.land_files(read_table(spark, root, "csv_files", spread_small=True), f"{landed_root}/files")
+    landed = csv.land_files(read_table(spark, root, "csv_files", spread_small=True), f"{landed_root}/files")
+    csv.store_manifest(landed, f"{landed_root}/manifest")
     lines = csv.split_lines(csv.read_landed(spark, f"{landed_root}/files"))
     write_partitioned(csv.sorted_lines(lines), f"{landed_root}/lines", "status")
     stored = spark.read.parquet(f"{landed_root}/lines")

@@ -109,11 +109,19 @@ def land_files(files: DataFrame, root: str) -> DataFrame:
     and a cut-off last line. Writing again replaces the files. Each task writes
     its own files, so the work spreads over the cluster; ``root`` must be a
     folder every executor can reach (a shared file system or an object-store
-    URI understood by Arrow). Returns ``path, file_id, bytes`` for the kept
-    copies; the writes run once, when this function is called.
+    URI understood by Arrow). Returns the landing manifest ``path, file_id,
+    bytes`` of the kept copies. The files are written when the manifest is
+    evaluated; store it (:func:`store_manifest`) to write them once. Evaluating
+    it again writes the same files again, so a retried task is harmless.
     """
     latest = latest_copies(files).withColumn("bytes", F.octet_length("body").cast("long"))
-    return latest.mapInPandas(_write_files(root), "path string, file_id long, bytes long").checkpoint(eager=True)
+    return latest.mapInPandas(_write_files(root), "path string, file_id long, bytes long")
+
+
+def store_manifest(manifest: DataFrame, path: str) -> DataFrame:
+    """Run the landing once by storing its manifest as Parquet at ``path``; returns the stored manifest."""
+    manifest.write.mode("overwrite").parquet(path)
+    return manifest.sparkSession.read.parquet(path)
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -132,15 +140,15 @@ def split_lines(files: DataFrame) -> DataFrame:
 
     ``line_no`` counts data lines from 1 after the header. ``reason`` is NULL
     for a loadable line, ``bad_header`` for every line of a file whose header
-    is not the standard one, and ``bad_line`` for a malformed line.
+    is not the standard one, and ``bad_line`` for a malformed line. The header
+    check and the split run once per file, before the lines are exploded.
     """
-    lines = body_lines(F.col("body"))
-    header_ok = F.coalesce(F.try_element_at(lines, F.lit(1)) == STANDARD_HEADER, F.lit(False))
-    exploded = files.select(
+    per_file = files.select("path", body_lines(F.col("body")).alias("_lines")).select(
         "path",
-        header_ok.alias("header_ok"),
-        F.posexplode(_data_lines(lines)).alias("pos", "line"),
+        F.coalesce(F.try_element_at(F.col("_lines"), F.lit(1)) == STANDARD_HEADER, F.lit(False)).alias("header_ok"),
+        _data_lines(F.col("_lines")).alias("_data"),
     )
+    exploded = per_file.select("path", "header_ok", F.posexplode("_data").alias("pos", "line"))
     reason = F.when(~F.col("header_ok"), F.lit("bad_header")).when(
         ~F.col("line").rlike(GOOD_LINE_PATTERN), F.lit("bad_line")
     )
@@ -164,10 +172,11 @@ def sorted_lines(lines: DataFrame) -> DataFrame:
     rows and the quarantine together (partitioned by ``status``): the loaded
     text columns are NULL on rejected lines.
     """
-    fields = F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), F.lit(1))
     ok = F.col("reason").isNull()
-    return lines.select(
-        *[F.when(ok, fields[i]).alias(name) for i, name in enumerate(LOADED_NAMES)],
+    fields = F.when(ok, F.regexp_extract_all(F.col("line"), F.lit(FIELD_PATTERN), F.lit(1)))
+    split = lines.withColumn("_fields", fields)
+    return split.select(
+        *[F.col("_fields")[i].alias(name) for i, name in enumerate(LOADED_NAMES)],
         "path",
         "line_no",
         F.when(~ok, F.col("line")).alias("line"),

@@ -131,7 +131,7 @@ def test_scan_csv_dataset_reads_by_header(spark):
         (2, "1931/B.csv", 1931, "B.csv", HEADER + "\n" + line("B", "1931-01-01") + "\n" + line("B", "1931-01-02") + "\n", "2021-01-01 00:00:00"),
     ]
     df = spark.createDataFrame(good, "file_id long, path string, year int, file_name string, body string, t string")
-    csv.land_files(df.withColumn("fetched_at", F.to_timestamp_ntz("t")).drop("t"), root)
+    csv.land_files(df.withColumn("fetched_at", F.to_timestamp_ntz("t")).drop("t"), root).collect()
     rows = csv.scan_csv_dataset(spark, root).collect()
     assert sorted((r["station"], r["path"]) for r in rows) == [("A", "1930/A.csv"), ("B", "1931/B.csv"), ("B", "1931/B.csv")]
     assert [r["temp"] for r in rows if r["station"] == "A"] == [" -9.0"]
@@ -140,7 +140,7 @@ def test_scan_csv_dataset_reads_by_header(spark):
         [(3, "1932/C.csv", 1932, "C.csv", swapped + "\n" + line("C", "1932-01-01") + "\n", "2021-01-01 00:00:00")],
         "file_id long, path string, year int, file_name string, body string, t string",
     )
-    csv.land_files(bad.withColumn("fetched_at", F.to_timestamp_ntz("t")).drop("t"), root)
+    csv.land_files(bad.withColumn("fetched_at", F.to_timestamp_ntz("t")).drop("t"), root).collect()
     with pytest.raises(Exception):
         csv.scan_csv_dataset(spark, root).collect()
 
