@@ -154,9 +154,11 @@ def running_counts(vc: DataFrame, keys: Sequence[str], value: str = "v", count:
     The running count is a prefix sum in (group, value) order computed
     without putting a whole group in one task: rows are range-partitioned on
     (group, value), each task sums its own slice, and a small table of slice
-    totals (one row per slice and group touching it) gives every slice its
-    offset. A group with very many distinct values is thus spread over many
-    tasks.
+    totals (one row per slice and group touching it, so at most slices plus
+    groups rows) gives every slice its offset. A group with very many distinct
+    values is thus spread over many tasks. The slices are already partitioned
+    by (slice, group) for the running sum, so joining the offsets back moves
+    only the offsets table; Spark may broadcast it when it is small.
     """
     keys = list(keys)
     parts = max(vc.sparkSession.sparkContext.defaultParallelism, 1)
@@ -175,7 +177,7 @@ def running_counts(vc: DataFrame, keys: Sequence[str], value: str = "v", count:
     within = Window.partitionBy("_slice", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_run", F.sum(count).over(within))
     cond = [local["_slice"] == offsets["_slice"]] + [local[k].eqNullSafe(offsets[k]) for k in keys]
-    joined = local.join(F.broadcast(offsets), cond).select(
+    joined = local.join(offsets, cond).select(
         *[local[k] for k in keys],
         local[value],
         local[count],
