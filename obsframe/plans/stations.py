@@ -56,3 +56,23 @@ def weather_events_by_month(spark: SparkSession, root: str) -> DataFrame:
     return merged.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.count(F.lit(1)).alias("station_days"), *counts
     )
+
+
+def temperature_range_check(spark: SparkSession, root: str) -> DataFrame:
+    """Plausibility of the temperatures per station and year, codes removed.
+
+    Among merged current readings with mean, maximum and minimum present:
+    ``checked`` rows, and how many have the maximum below the mean, the
+    minimum above the mean, or the minimum above the maximum. The unknown
+    station id counts as one station here.
+    """
+    typed = _merged(spark, root).select(
+        "station", "date", *measure_columns(["temp", "max_temp", "min_temp"], codes(spark, root))
+    )
+    complete = typed.where(F.col("temp").isNotNull() & F.col("max_temp").isNotNull() & F.col("min_temp").isNotNull())
+    return complete.groupBy("station", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("checked"),
+        F.count(F.when(F.col("max_temp") < F.col("temp"), 1)).alias("max_below_mean"),
+        F.count(F.when(F.col("min_temp") > F.col("temp"), 1)).alias("min_above_mean"),
+        F.count(F.when(F.col("min_temp") > F.col("max_temp"), 1)).alias("min_above_max"),
+    )

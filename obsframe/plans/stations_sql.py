@@ -21,3 +21,13 @@ SELECT year(date)::INTEGER AS year, month(date)::INTEGER AS month, count(*)::BIG
   {", ".join(f"count(*) FILTER (WHERE substr(flags, {i + 1}, 1) = '1')::BIGINT AS {e}" for i, e in enumerate(_EVENTS))}
 FROM f GROUP BY 1, 2
 """
+
+TEMPERATURE_RANGE_CHECK_SQL = f"""
+WITH m AS ({MERGED_STATION_DAYS_SQL}),
+t AS (SELECT station, date, {clean_value('temp')} AS t, {clean_value('max_temp')} AS hi, {clean_value('min_temp')} AS lo
+      FROM m WHERE date IS NOT NULL)
+SELECT station, year(date)::INTEGER AS year, count(*)::BIGINT AS checked,
+  count(*) FILTER (WHERE hi < t)::BIGINT AS max_below_mean, count(*) FILTER (WHERE lo > t)::BIGINT AS min_above_mean,
+  count(*) FILTER (WHERE lo > hi)::BIGINT AS min_above_max
+FROM t WHERE t IS NOT NULL AND hi IS NOT NULL AND lo IS NOT NULL GROUP BY station, year(date)
+"""
