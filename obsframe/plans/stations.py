@@ -1,4 +1,4 @@
-"""Station coverage and weather events, over the merged current readings.
+"""Station coverage, weather events and data plausibility, over the merged current readings.
 
 Both jobs first merge deliveries and corrections into the current rows per
 station and day (:func:`obsframe.operators.quality.latest_per_station_day`),
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsframe.functions.parse import READING_COLUMNS, UNKNOWN_STATION, observation_date
+from obsframe.functions.codes import load_codes
+from obsframe.functions.parse import READING_COLUMNS, UNKNOWN_STATION, measure_value, observation_date
 from obsframe.operators.quality import latest_per_station_day
 from obsframe.operators.typed import measure_columns
 from obsframe.plans.common import codes, readings
@@ -76,3 +77,29 @@ def temperature_range_check(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("min_temp") > F.col("temp"), 1)).alias("min_above_mean"),
         F.count(F.when(F.col("min_temp") > F.col("max_temp"), 1)).alias("min_above_max"),
     )
+
+
+def precipitation_flags_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per year and precipitation flag: readings, no-reading codes, real amounts and their total.
+
+    The flag is the one-letter ``prcp_attributes`` trimmed of spaces (empty
+    text when blank or missing). ``codes`` counts amounts equal to the
+    precipitation no-reading code, ``amounts`` the other readable numbers,
+    ``unreadable`` the rest (NULL, empty or junk); ``total`` sums the amounts.
+    """
+    code = load_codes(codes(spark, root)).get("prcp")
+    value = measure_value("prcp")
+    is_code = (value == F.lit(code)) if code is not None else F.lit(False)
+    merged = _merged(spark, root).select(
+        F.year("date").alias("year"),
+        F.coalesce(F.trim("prcp_attributes"), F.lit("")).alias("flag"),
+        F.when(value.isNotNull() & is_code, 1).alias("_code"),
+        F.when(value.isNotNull() & ~is_code, value).alias("_amount"),
+    )
+    return merged.groupBy("year", "flag").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("_code").alias("codes"),
+        F.count("_amount").alias("amounts"),
+        (F.count(F.lit(1)) - F.count("_code") - F.count("_amount")).alias("unreadable"),
+        F.sum("_amount").alias("total"),
+    )

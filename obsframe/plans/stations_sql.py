@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from obsframe.plans.quality_sql import MERGED_STATION_DAYS_SQL
-from obsframe.plans.sql_parts import clean_value
+from obsframe.plans.sql_parts import clean_value, code, value
 
 _EVENTS = ("fog", "rain", "snow", "hail", "thunder", "tornado")
 
@@ -31,3 +31,14 @@ SELECT station, year(date)::INTEGER AS year, count(*)::BIGINT AS checked,
   count(*) FILTER (WHERE lo > hi)::BIGINT AS min_above_max
 FROM t WHERE t IS NOT NULL AND hi IS NOT NULL AND lo IS NOT NULL GROUP BY station, year(date)
 """
+
+PRECIPITATION_FLAGS_PROFILE_SQL = f"""
+WITH m AS ({MERGED_STATION_DAYS_SQL}),
+t AS (SELECT year(date)::INTEGER AS year, coalesce(trim(prcp_attributes), '') AS flag, {value('prcp')} AS v,
+             {value('prcp')} = {code('prcp')} AS is_code FROM m WHERE date IS NOT NULL)
+SELECT year, flag, count(*)::BIGINT AS readings, count(*) FILTER (WHERE v IS NOT NULL AND is_code)::BIGINT AS codes,
+  count(*) FILTER (WHERE v IS NOT NULL AND NOT coalesce(is_code, false))::BIGINT AS amounts,
+  count(*) FILTER (WHERE v IS NULL)::BIGINT AS unreadable,
+  sum(v) FILTER (WHERE v IS NOT NULL AND NOT coalesce(is_code, false)) AS total
+FROM t GROUP BY year, flag
+"""
