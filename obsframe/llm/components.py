@@ -1,0 +1,45 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from obsframe.llm.storage import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect every smaller neighbour of a node, and the node, to the smallest of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    moved = edges.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node, component`` for every node of ``edges`` except those that are their component's smallest.
+
+    The component's name is its smallest node. Alternates large-star and
+    small-star steps until nothing moves; each step keeps at most one edge per
+    node and neighbour, so the graph never grows. Self-links and NULL ends are
+    ignored.
+    """
+    current = stored(
+        edges.filter(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).cast("long").alias("u"), F.least(a, b).cast("long").alias("v"))
+        .distinct(),
+        "links",
+    )
+    state = None
+    while True:
+        total = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if total == state or not total[0]:
+            return current.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        state = total
+        current = stored(_small_star(_large_star(current)), "links")

@@ -1,0 +1,21 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from obsframe.plans.common import shared_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder under ``spark.checkpoint.dir`` and read back.
+
+    Cuts the lineage: a lost executor costs a reread of files, not a rerun of
+    the steps before, and every later use sees the same rows.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
