@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsframe.llm import exact_dedup, mixing, near_dedup, packing, toxicity
+from obsframe.llm import (
+    exact_dedup,
+    language_model,
+    licenses,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    personal_data,
+    substring_dedup,
+    toxicity,
+)
 from obsframe.sources.tables import read_table
 
 
@@ -14,6 +25,61 @@ def _fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds
 
 
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind and where it stands."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = personal_data.with_personal_data(docs, spans="found")
+    certain = F.filter("found", lambda s: s["kind"].isin(*personal_data.CERTAIN))
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[number_of(kind).alias(f"n_{kind}") for kind in personal_data.CERTAIN],
+        F.sha2(personal_data.span_list(certain), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("found")).alias("spans"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that stand in the corpus before."""
+    return substring_dedup.without_repeats(read_table(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them (fold 2 of 7) is held out from training."""
+    scored = language_model.text_log_probabilities(read_table(spark, root, "documents"), _fold("doc_id", 7) != 2)
+    return scored.withColumn("held_out", _fold("doc_id", 7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names or quotes."""
+    found = licenses.with_licenses(read_table(spark, root, "documents").select("doc_id", "text"))
+    phrases, blocks = F.col("licenses.phrases"), F.col("licenses.blocks")
+    named = F.transform(phrases, lambda p: p["label"])
+    return found.select(
+        "doc_id",
+        F.col("licenses.n_words").alias("n_words"),
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda p: p["word"])).alias("first_word"),
+        F.array_max(F.transform(phrases, lambda p: p["word"])).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, F.transform(blocks, lambda b: b["label"]))), ",").alias("labels"),
+        F.when(F.size(phrases) > 0, 1.0)
+        .otherwise(F.coalesce(F.array_max(F.transform(blocks, lambda b: b["containment"])), F.lit(0.0)))
+        .alias("score"),
+    )
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.ToxicityModel:
     """A model of the labelled documents outside the held-out quarter (fold 2 of 4)."""
     labels = read_table(spark, root, "labels").filter(_fold("doc_id", 4) != 2)
