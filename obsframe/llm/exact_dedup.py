@@ -22,6 +22,8 @@ from obsframe.llm.storage import stored
 from obsframe.llm.text import columns, record_batch
 
 QUOTIENT_BITS = 16
+#: Tasks that the copies of one text are spread over.
+SALTS = 32
 _REMAINDER_BITS = np.uint64(64 - QUOTIENT_BITS)
 _FILTER_SCHEMA = pa.schema(
     [("part", pa.int32()), ("quotients", pa.binary()), ("run_ends", pa.binary()), ("remainders", pa.binary()), ("counts", pa.binary())]
@@ -115,12 +117,16 @@ def duplicate_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         source.select("doc_id", F.xxhash64("body").alias("fingerprint"), F.sha2("body", 256).alias("text_sha256")), "text-digests"
     )
     repeated = repeated_fingerprints(digests.select("fingerprint"), parts)
-    # Grouping by the text itself compares the bytes; tasks combine copies before the shuffle.
+    # Grouping by the text itself compares the bytes. The copies of a text are spread over several tasks first.
+    salted = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     groups = (
         source.withColumn("fingerprint", F.xxhash64("body"))
-        .join(repeated, "fingerprint", "left_semi")
-        .groupBy("fingerprint", "body")
+        .withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS)))
+        .join(salted, ["fingerprint", "salt"], "left_semi")
+        .groupBy("fingerprint", "salt", "body")
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .groupBy("fingerprint", "body")
+        .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
         .filter("group_size > 1")
         .select(F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
     )
