@@ -82,7 +82,9 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         source.filter("doc_id IS NOT NULL").mapInArrow(_runs, "run long, doc_id long, sentence int"), "sentence-runs"
     )
     place = F.struct("doc_id", "sentence")
-    repeated = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").select("run", "first")
+    places = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Stored, so that the join reads two plain tables and Spark can split a passage that very many texts share.
+    repeated = stored(places.filter("first != last").select("run", "first"), "repeated-runs")
     later = (
         runs.join(repeated, "run")
         .filter(F.struct("doc_id", "sentence") != F.col("first"))
