@@ -27,6 +27,9 @@ BANDS = 32
 #: Values of a band: the minima and maxima of half as many permutations.
 BAND_VALUES = 4
 
+#: Slots of the filter that tells which documents have a candidate; its size does not grow with the corpus.
+FILTER_SLOTS = 1 << 25
+
 _BATCH_SHINGLES = 1 << 15
 
 
@@ -103,16 +106,41 @@ def _describe(bands: int):
     return run
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slot(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_SLOTS).cast("long"))
+
+
+def _occupied(ids: DataFrame) -> np.ndarray:
+    """One flag per filter slot: whether an id of the single column falls into it."""
+    slot = _slot(ids.columns[0]) + 1  # Spark's bitmaps count from one
+    flags = np.zeros(FILTER_SLOTS, bool)
+    maps = ids.groupBy(F.bitmap_bucket_number(slot).alias("number")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    for row in maps.toLocalIterator():
+        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
+        first = (row["number"] - 1) * len(bits)
+        flags[first : first + len(bits)] = bits[: FILTER_SLOTS - first]
+    return flags
+
+
+def _sets(occupied: np.ndarray):
+    """The shingle set of every document whose id falls into an occupied slot."""
     schema = pa.schema([("node", pa.int64()), ("shingles", pa.list_(pa.int64()))])
-    for batch in slices(batches):
-        sets = list(_distinct(*shingle_hashes(*word_hashes(texts_of(batch)))))
-        offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
-        yield record_batch(
-            schema,
-            node=batch.column(batch.schema.get_field_index("doc_id")),
-            shingles=pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64)),
-        )
+    packed = np.packbits(occupied)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.unpackbits(packed).view(bool)
+        for whole in batches:
+            chosen = flags[whole.column(whole.schema.get_field_index("slot")).to_numpy(zero_copy_only=False)]
+            for batch in slices([whole.filter(pa.array(chosen))]):
+                sets = list(_distinct(*shingle_hashes(*word_hashes(texts_of(batch)))))
+                offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
+                yield record_batch(
+                    schema,
+                    node=batch.column(batch.schema.get_field_index("doc_id")),
+                    shingles=pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64)),
+                )
+
+    return run
 
 
 def _similar(common: Column, size_a: Column, size_b: Column) -> Column:
@@ -146,11 +174,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         buckets.join(hubs.select("bucket", "hub"), "bucket").filter("node != hub").select("hub", "node").distinct(), "candidates"
     )
 
-    wanted = stars.select("node").unionByName(stars.select(F.col("hub").alias("node"))).distinct()
-    sets = stored(
-        source.join(wanted, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_sets, "node long, shingles array<long>"),
-        "shingle-sets",
-    )
+    # Texts of documents without a candidate are left out before anything is shuffled. A slot may let others
+    # through; the joins below drop them.
+    wanted = stars.select("node").unionByName(stars.select(F.col("hub").alias("node")))
+    slotted = source.filter("doc_id IS NOT NULL").withColumn("slot", _slot("doc_id"))
+    sets = stored(slotted.mapInArrow(_sets(_occupied(wanted)), "node long, shingles array<long>"), "shingle-sets")
     hub_sets = sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
     compared = stored(
         stars.join(sets, "node")
