@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsframe.llm.storage import stored
+from obsframe.sources.scratch import stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

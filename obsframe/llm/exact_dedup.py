@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsframe.llm.storage import stored
 from obsframe.llm.text import columns, record_batch
+from obsframe.sources.scratch import stored
 
 QUOTIENT_BITS = 16
 #: Tasks that the copies of one text are spread over.

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsframe.llm.storage import stored
+from obsframe.sources.scratch import stored
 
 #: Part of all tokens to keep.
 KEEP = 0.8

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsframe.llm.components import connected_components
-from obsframe.llm.storage import stored
 from obsframe.llm.text import columns, mixed, powers, record_batch, slices, texts_of, word_hashes
+from obsframe.sources.scratch import stored
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsframe.llm.storage import stored
 from obsframe.llm.text import columns, record_batch
+from obsframe.sources.scratch import stored
 
 TABLES = 3
 #: Share of a table's cells that a query looks into.

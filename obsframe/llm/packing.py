@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsframe.llm.storage import stored
 from obsframe.llm.text import LOWER, columns, record_batch, slices, texts_of
+from obsframe.sources.scratch import stored
 
 CAPACITY = 2048
 #: Words whose token ids a task keeps at most.

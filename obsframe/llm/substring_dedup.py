@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsframe.llm.storage import stored
 from obsframe.llm.text import LOWER, columns, mixed, powers, record_batch, slices, texts_of
+from obsframe.sources.scratch import stored
 
 #: A run has at least so many sentences and words.
 LEAST_SENTENCES, LEAST_WORDS = 2, 20

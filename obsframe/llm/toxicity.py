@@ -37,7 +37,7 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e",
 }
 #: Log10 costs of the channel: writing a lookalike, adding a sign, repeating a letter.
-SWAPPED, ADDED, REPEATED = -0.5, -1.0, -0.5
+SWAPPED, ADDED, REPEATED = -0.5, -2.5, -0.5
 #: Words a task keeps at most.
 CACHED_WORDS = 1 << 19
 
