@@ -10,8 +10,8 @@ The code table is a dimension of the schema, not of the data: it has one row
 per measure column and does not grow with the readings. It is read once into
 a dictionary and the codes enter the plans as literals, so Spark folds them
 into the generated code of the scan and nothing joins with the readings.
-:func:`load_codes` refuses a table larger than :data:`MAX_CODE_ROWS`, which
-keeps that guarantee explicit.
+:func:`load_codes` reads only the rows of the schema's own measures, which keeps
+it so.
 """
 
 from __future__ import annotations
@@ -22,10 +22,7 @@ from decimal import Decimal, InvalidOperation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsframe.functions.parse import DECIMAL_PATTERN
-
-# Upper bound on the rows of a code table (one row per measure column).
-MAX_CODE_ROWS = 1000
+from obsframe.functions.parse import DECIMAL_PATTERN, MEASURES
 
 
 def _as_number(text: str | None) -> float | None:
@@ -45,9 +42,7 @@ def _as_number(text: str | None) -> float | None:
 
 def load_codes(codes: DataFrame) -> dict[str, float | None]:
     """Measure name -> numeric no-reading code (``None`` when its code is not a number)."""
-    rows = codes.select("measure", "missing_code").limit(MAX_CODE_ROWS + 1).collect()
-    if len(rows) > MAX_CODE_ROWS:
-        raise ValueError(f"a code table has one row per measure column; got more than {MAX_CODE_ROWS} rows")
+    rows = codes.where(F.col("measure").isin(*MEASURES)).select("measure", "missing_code").distinct().collect()
     return {r["measure"]: _as_number(r["missing_code"]) for r in rows}
 
 

@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from obsframe.sources.scratch import stored
+
 DEFAULT_BINS = 50
 
 
@@ -84,7 +86,7 @@ def histogram_by(
     keys: Sequence[str],
     value: str | Column,
     bins: int = DEFAULT_BINS,
-    broadcast_bounds: bool = True,
+    broadcast_bounds: bool = False,
 ) -> DataFrame:
     """A histogram per group, bounds per group: ``*keys, bin, lower, upper, count``.
 
@@ -162,7 +164,8 @@ def running_counts(vc: DataFrame, keys: Sequence[str], value: str = "v", count:
     """
     keys = list(keys)
     parts = max(vc.sparkSession.sparkContext.defaultParallelism, 1)
-    ranged = vc.repartitionByRange(parts, *keys, value).withColumn("_slice", F.spark_partition_id())
+    # Stored once: ranges are sampled, so computing them a second time could cut the slices elsewhere.
+    ranged = stored(vc.repartitionByRange(parts, *keys, value).withColumn("_slice", F.spark_partition_id()), "value-slices")
     totals = ranged.groupBy("_slice", *keys).agg(F.sum(count).alias("_total"))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1) if keys else (
         Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

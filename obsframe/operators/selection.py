@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,8 +81,8 @@ def day_range_predicate(t: Column, data_type: T.DataType, begin: dt.date, end: d
     if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
         target = "timestamp_ntz" if isinstance(data_type, T.TimestampNTZType) else "timestamp"
         lo = F.lit(begin).cast(target)
-        hi = F.lit(end + dt.timedelta(days=1)).cast(target)
-        return (t >= lo) & (t < hi)
+        day_after = F.date_add(F.lit(end), 1).cast(target)  # may lie beyond year 9999
+        return (t >= lo) & (t < day_after)
     raise TypeError(f"time column must be a date or timestamp, not {data_type.simpleString()}")
 
 
@@ -104,28 +104,34 @@ class Selection:
     """An immutable working set: a base frame, its time expression and the active ranges.
 
     ``time`` is a column name or an expression over ``base`` (for text dates,
-    :func:`obsframe.functions.observation_date`). Every method returns a new
+    :func:`obsframe.functions.observation_date`). ``raw_text`` may name the
+    column of ISO days, possibly padded with spaces, that ``time`` is read from;
+    a filter on it lets the scan skip what cannot match. Every method returns a new
     selection; :meth:`frame` builds the lazy DataFrame.
     """
 
     base: DataFrame
     time: str | Column
     ranges: tuple[Interval, ...] = field(default=())
+    raw_text: str | None = None
 
     def set_interval(self, text: str) -> Selection:
         """Replace the current interval with one given as text."""
-        return Selection(self.base, self.time, (parse_interval(text),))
+        return replace(self, ranges=(parse_interval(text),))
 
     def narrow(self, begin: str | dt.date, end: str | dt.date) -> Selection:
         """Keep only rows also within ``begin``..``end`` (ISO days, inclusive)."""
-        return Selection(self.base, self.time, self.ranges + (Interval(as_date(begin), as_date(end)),))
+        return replace(self, ranges=self.ranges + (Interval(as_date(begin), as_date(end)),))
 
     def reset(self) -> Selection:
         """Drop every interval: all rows again, also those without a date."""
-        return Selection(self.base, self.time, ())
+        return replace(self, ranges=())
 
     def frame(self) -> DataFrame:
         df = self.base
         for iv in self.ranges:
+            if self.raw_text:
+                raw = F.col(self.raw_text)
+                df = df.where((raw < "!") | ((raw >= iv.begin.isoformat()) & (raw < f"{iv.end.isoformat()}~")))
             df = filter_days(df, self.time, iv.begin, iv.end)
         return df

@@ -149,7 +149,9 @@ def range_measures(df: DataFrame, measures: Sequence[str], codes: DataFrame | No
     """Non-NULL count, minimum and maximum of several measures, one row per measure."""
     long = measures_long(df, measures)
     ranges = long.groupBy("measure").agg(F.count("v").alias("values"), F.min("v").alias("min"), F.max("v").alias("max"))
-    return restrict_to_listed(ranges, codes).select("measure", "values", "min", "max")
+    if codes is not None:  # a row for every listed measure, also without readings
+        ranges = codes.select("measure").distinct().join(ranges, "measure", "left").fillna(0, ["values"])
+    return ranges.select("measure", "values", "min", "max")
 
 
 def monthly_anomaly(df: DataFrame, value: str | Column, time: str | Column) -> DataFrame:

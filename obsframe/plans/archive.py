@@ -54,32 +54,34 @@ def land_csv_files(spark: SparkSession, root: str) -> DataFrame:
     The landing manifest is stored next to the year folders (``files`` and
     ``manifest`` under the job's output folder).
     """
-    out = output_folder(spark, "land_csv_files", root)
+    out = output_folder(spark, "land_csv_files")
     landed = csv.land_files(read_table(spark, root, "csv_files", spread_small=True), f"{out}/files")
     return csv.store_manifest(landed, f"{out}/manifest")
 
 
+def _stored_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Land the downloaded files in a new folder, read them back and store every line with its ``status``."""
+    out = output_folder(spark, "load_observations")
+    landed = csv.land_files(read_table(spark, root, "csv_files", spread_small=True), f"{out}/files")
+    csv.store_manifest(landed, f"{out}/manifest")
+    lines = csv.sorted_lines(csv.split_lines(csv.read_landed(spark, f"{out}/files")))
+    write_partitioned(lines, f"{out}/lines", "status")
+    return spark.read.schema(lines.schema).parquet(f"{out}/lines")
+
+
 def load_observations(spark: SparkSession, root: str) -> DataFrame:
     """Land the downloaded files, read the year folders back and load them by header name.
 
-    Loaded rows and rejected lines (with their path, line number and reason)
-    are stored in one pass as one table with a ``status`` folder each; the
-    loaded rows are returned. Loaded plus rejected lines equal the data lines
-    of the landed files.
+    Loaded rows and rejected lines are stored in one pass as one table with a
+    ``status`` folder each; the loaded rows are returned. Loaded plus rejected
+    lines equal the data lines of the landed files.
     """
-    landed_root = output_folder(spark, "load_observations", root)
-    landed = csv.land_files(read_table(spark, root, "csv_files", spread_small=True), f"{landed_root}/files")
-    csv.store_manifest(landed, f"{landed_root}/manifest")
-    lines = csv.split_lines(csv.read_landed(spark, f"{landed_root}/files"))
-    write_partitioned(csv.sorted_lines(lines), f"{landed_root}/lines", "status")
-    stored = spark.read.parquet(f"{landed_root}/lines")
-    return stored.where(F.col("status") == "loaded").select(*csv.LOADED_NAMES, "path")
+    return _stored_lines(spark, root).where(F.col("status") == "loaded").select(*csv.LOADED_NAMES, "path")
 
 
 def rejected_observation_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine stored by :func:`load_observations`: ``path, line_no, line, reason``."""
-    stored = spark.read.parquet(f"{output_folder(spark, 'load_observations', root)}/lines")
-    return stored.where(F.col("status") == "rejected").select("path", "line_no", "line", "reason")
+    """The lines that :func:`load_observations` leaves out: ``path, line_no, line, reason``."""
+    return _stored_lines(spark, root).where(F.col("status") == "rejected").select("path", "line_no", "line", "reason")
 
 
 def write_by_year_job(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +89,7 @@ def write_by_year_job(spark: SparkSession, root: str) -> DataFrame:
 
     A filter on ``year`` of the result reads only that year's folder.
     """
-    out = output_folder(spark, "write_by_year", root)
+    out = output_folder(spark, "write_by_year")
     r = readings(spark, root).select(*READING_COLUMNS)
     write_by_year(r, out, observation_date())
     return read_by_year(spark, out, with_year_field(r.schema)).select(*READING_COLUMNS, F.col("year"))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsframe.sources.scratch import shared_folder
 from obsframe.sources.tables import read_table
 
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
-    """The loaded daily readings (all text, parsed per row, so spread when the input has few splits)."""
+    """The loaded daily readings (all text)."""
     return read_table(spark, root, "daily_readings", spread_small=True)
 
 
@@ -19,15 +20,10 @@ def codes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "measure_codes")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared working folder: ``spark.checkpoint.dir`` of the session."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return folder.rstrip("/")
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A new output folder for one run of ``job``.
 
-
-def output_folder(spark: SparkSession, job: str, root: str) -> str:
-    """Stable output folder of ``job`` over the archive ``root``, so a rerun replaces its output."""
-    tag = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_folder(spark)}/obsframe/{job}/{tag}"
+    A run never sees rows of an earlier one, and readers of an earlier result
+    keep theirs.
+    """
+    return f"{shared_folder(spark)}/obsframe/{job}/{uuid.uuid4().hex}"

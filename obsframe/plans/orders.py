@@ -54,7 +54,7 @@ def lineitem_price_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def lineitem_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Store order lines as padded text CSV by ship year, read the folders back by header and type them."""
-    out = output_folder(spark, "lineitem_csv_round_trip", root)
+    out = output_folder(spark, "lineitem_csv_round_trip")
     li = read_table(spark, root, "lineitem")
     write_padded_csv_by_year(li, "l_shipdate", LINE_MEASURES, out)
     return read_padded_csv_by_year(spark, out, "l_shipdate", LINE_MEASURES)

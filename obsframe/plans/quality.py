@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from obsframe.functions.parse import READING_COLUMNS, observation_date
 from obsframe.operators import quality as q
 from obsframe.plans.common import codes, output_folder, readings
-from obsframe.sources.layout import read_by_year, write_by_year, write_partitioned
+from obsframe.sources.layout import read_by_year, with_year_field, write_by_year, write_partitioned
 
 
 def dedup_exact_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -28,13 +28,13 @@ def merged_station_days(spark: SparkSession, root: str) -> DataFrame:
 def upsert_station_days(spark: SparkSession, root: str) -> DataFrame:
     """Merge deliveries and corrections into one current row per station-day, stored by year.
 
-    The merged table is written with one folder per year (dynamic overwrite,
-    so a rerun replaces the same folders) and returned as read back.
+    The merged table is written with one folder per year, to a new folder each
+    run, and returned as read back.
     """
-    out = output_folder(spark, "upsert_station_days", root)
+    out = output_folder(spark, "upsert_station_days")
     merged = merged_station_days(spark, root)
     write_by_year(merged, out, F.col("date"))
-    return spark.read.parquet(out).select(*READING_COLUMNS, "date")
+    return read_by_year(spark, out, with_year_field(merged.schema)).select(*READING_COLUMNS, "date")
 
 
 def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -44,11 +44,12 @@ def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
     each (``status=clean`` and ``status=quarantine``), so the input is read
     once and clean plus quarantined rows always equal the input.
     """
-    out = output_folder(spark, "quarantine_bad_readings", root)
+    out = output_folder(spark, "quarantine_bad_readings")
     classified = q.classify_readings(readings(spark, root).select(*READING_COLUMNS))
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    write_partitioned(classified.withColumn("status", status), out, "status")
-    stored = spark.read.parquet(out)
+    split = classified.withColumn("status", status)
+    write_partitioned(split, out, "status")
+    stored = spark.read.schema(split.schema).parquet(out)
     return stored.where(F.col("status") == "quarantine").select(*READING_COLUMNS, "reason", "bad_columns")
 
 
@@ -70,8 +71,8 @@ def correction_log(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_observations_by_year(spark: SparkSession, root: str) -> DataFrame:
     """The typed, merged observation table with codes removed, stored by year and read back."""
-    out = output_folder(spark, "clean_observations_by_year", root)
+    out = output_folder(spark, "clean_observations_by_year")
     table = q.clean_observations(readings(spark, root), codes(spark, root))
     write_partitioned(table, out, "year")
-    stored = read_by_year(spark, out)
+    stored = read_by_year(spark, out, table.schema)
     return stored.select(*table.columns)

@@ -51,13 +51,13 @@ def column_stddev(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_interval_dmy(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of daily maximum temperature from 15 June to 14 September 1933."""
-    sel = Selection(readings(spark, root), observation_date()).set_interval("15/06/1933-14/09/1933")
+    sel = _selection(spark, root).set_interval("15/06/1933-14/09/1933")
     return summary.describe(sel.frame(), measure_value("max_temp"))
 
 
 def interval_describe_report(spark: SparkSession, root: str) -> DataFrame:
     """Set the interval 1929-1930 and describe mean temperature per year."""
-    sel = Selection(readings(spark, root), observation_date()).set_interval("1929-1930")
+    sel = _selection(spark, root).set_interval("1929-1930")
     return summary.describe(sel.frame(), measure_value("temp"), observation_date(), "year")
 
 
@@ -87,7 +87,7 @@ def describe_by_year_month_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _selection(spark: SparkSession, root: str) -> Selection:
-    return Selection(readings(spark, root), observation_date())
+    return Selection(readings(spark, root), observation_date(), raw_text="obs_date")
 
 
 def filter_date_range(spark: SparkSession, root: str) -> DataFrame:
@@ -176,6 +176,33 @@ def mean_series_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _interval(spark: SparkSession, root: str, *measures: str) -> DataFrame:
+    """Date and measures, codes removed, of the readings from 1 January 1929 to 3 March 1930."""
+    inside = _selection(spark, root).set_interval("01/01/1929-03/03/1930").frame()
+    return inside.select(observation_date().alias("date"), *measure_columns(list(measures), codes(spark, root)))
+
+
+def interval_mean_series(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly trend and seasonal profile of temperature inside an interval: ``grain, period, mean``."""
+    rows = _interval(spark, root, "temp")
+    series = [("year", F.year("date")), ("month", F.month("date"))]
+    year, month = (
+        rows.groupBy(period.alias("period")).agg(F.avg("temp").alias("mean")).select(F.lit(grain).alias("grain"), "period", "mean")
+        for grain, period in series
+    )
+    return year.unionByName(month)
+
+
+def interval_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """50-bin histogram of temperature inside an interval."""
+    return dist.histogram(_interval(spark, root, "temp"), "temp", 50)
+
+
+def interval_prediction_report(spark: SparkSession, root: str) -> DataFrame:
+    """Fit of temperature on visibility inside an interval, line ends and the prediction at visibility 2."""
+    return reg.prediction_report(_interval(spark, root, "temp", "visib"), F.col("temp"), F.col("visib"), 2.0)
+
+
 def mean_by_year_all_measures(spark: SparkSession, root: str) -> DataFrame:
     """Yearly value count and mean of every measure, codes removed, dated readings."""
     t = _typed(spark, root, with_codes=True, dated=True)
@@ -198,7 +225,8 @@ def yearly_trend_fit(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares trend of each measure's yearly mean against the year, codes removed."""
     t = _typed(spark, root, with_codes=True, dated=True)
     yearly = summary.mean_measures(t, MEASURES, ["year"], codes(spark, root))
-    return reg.trend_fit(yearly, ["measure"])
+    listed = codes(spark, root).select("measure").distinct()
+    return listed.join(reg.trend_fit(yearly, ["measure"]), "measure", "left").fillna(0, ["years"])
 
 
 # --- Distributions ----------------------------------------------------------------
@@ -216,7 +244,7 @@ def histogram_all_measures(spark: SparkSession, root: str) -> DataFrame:
         F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("v")) for m in MEASURES]))
     )
     listed = long.join(F.broadcast(codes(spark, root).select("measure")), "measure", "left_semi")
-    return dist.histogram_by(listed, ["measure"], "v", 50)
+    return dist.histogram_by(listed, ["measure"], "v", 50, broadcast_bounds=True)
 
 
 def histogram_by_year(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +254,7 @@ def histogram_by_year(spark: SparkSession, root: str) -> DataFrame:
     and broadcast.
     """
     t = _typed(spark, root, with_codes=True, dated=True)
-    return dist.histogram_by(t, ["year"], "temp", 50)
+    return dist.histogram_by(t, ["year"], "temp", 50, broadcast_bounds=True)
 
 
 def scatter_grid(spark: SparkSession, root: str) -> DataFrame:

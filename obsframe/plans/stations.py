@@ -48,13 +48,16 @@ def weather_events_by_month(spark: SparkSession, root: str) -> DataFrame:
 
     The flags are the six 0/1 digits of ``frshtt`` (fog, rain, snow, hail,
     thunder, tornado); rows whose flags are not six such digits are left out.
+    The unknown station id is left out too. A day whose latest delivery has
+    several rows counts once, with every event that one of them has.
     """
     flags = F.trim("frshtt")
-    merged = _merged(spark, root).where(flags.rlike(FLAGS_PATTERN))
-    counts = [
-        F.count(F.when(F.substring(flags, i + 1, 1) == "1", 1)).alias(name) for i, name in enumerate(EVENTS)
-    ]
-    return merged.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+    known = _merged(spark, root).where(flags.rlike(FLAGS_PATTERN) & (F.col("station") != UNKNOWN_STATION))
+    days = known.groupBy("station", "date").agg(
+        *[F.max(F.substring(flags, i + 1, 1)).alias(name) for i, name in enumerate(EVENTS)]
+    )
+    counts = [F.count(F.when(F.col(name) == "1", 1)).alias(name) for name in EVENTS]
+    return days.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
         F.count(F.lit(1)).alias("station_days"), *counts
     )
 

@@ -16,9 +16,10 @@ FROM m WHERE date IS NOT NULL AND station <> '99999999999' GROUP BY station, yea
 
 WEATHER_EVENTS_BY_MONTH_SQL = f"""
 WITH m AS ({MERGED_STATION_DAYS_SQL}),
-f AS (SELECT date, trim(frshtt) AS flags FROM m WHERE date IS NOT NULL AND regexp_full_match(trim(frshtt), '[01]{{6}}'))
+f AS (SELECT station, date, {", ".join(f"max(substr(trim(frshtt), {i + 1}, 1)) AS {e}" for i, e in enumerate(_EVENTS))}
+      FROM m WHERE date IS NOT NULL AND station <> '99999999999' AND regexp_full_match(trim(frshtt), '[01]{{6}}') GROUP BY station, date)
 SELECT year(date)::INTEGER AS year, month(date)::INTEGER AS month, count(*)::BIGINT AS station_days,
-  {", ".join(f"count(*) FILTER (WHERE substr(flags, {i + 1}, 1) = '1')::BIGINT AS {e}" for i, e in enumerate(_EVENTS))}
+  {", ".join(f"count(*) FILTER (WHERE {e} = '1')::BIGINT AS {e}" for e in _EVENTS)}
 FROM f GROUP BY 1, 2
 """
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,9 +129,15 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.csv`` under the year folders of ``root`` as ``path, body``, one row per file.
 
     ``path`` is ``<year>/<file_name>``. Files are read whole (a file is one
-    station-year), so a file's header and lines stay together.
+    station-year), so a file's header and lines stay together. A folder that was
+    never written to holds no files.
     """
-    raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    try:
+        raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "path string, body string")
     path = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
     return raw.select(path.alias("path"), F.col("value").alias("body"))
 

@@ -5,12 +5,10 @@ An archive folder holds one Parquet dataset per table, named
 job uses and pushes its filters into the scan.
 
 A scan runs one task per file split, and a Parquet row group cannot be
-split. A table stored in very few row groups would therefore be parsed by
-one or two tasks however many cores the cluster has; the jobs here do
-regular-expression parsing per row, so such a scan is spread round-robin
-over the session's default parallelism. A large table already has many
-splits and is read as it is. Typed tables whose rows need little work are
-read without spreading: for them the extra exchange costs more than it saves.
+split. Text tables that are stored in very few row groups would be parsed by
+few tasks however many cores there are. A session that works on such tables may
+set ``spark.obsframe.scanPartitions`` to deal their rows out to that many tasks
+first; without the setting a table is read as it is stored.
 """
 
 from __future__ import annotations
@@ -23,19 +21,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` over at least ``min_partitions`` tasks (default: the session's parallelism).
-
-    Only inputs with fewer splits are repartitioned; the check plans the scan
-    (file listing) but reads no data.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt out to as many tasks as the session's ``spark.obsframe.scanPartitions`` asks for, if it does."""
+    partitions = df.sparkSession.conf.get("spark.obsframe.scanPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, root: str, name: str, spread_small: bool = False) -> DataFrame:
-    """The Parquet table ``name`` of the archive folder ``root``; with ``spread_small``, spread when it has few splits."""
+    """The Parquet table ``name`` of the archive folder ``root``; with ``spread_small``, by :func:`spread`."""
     df = spark.read.parquet(table_path(root, name))
     return spread(df) if spread_small else df

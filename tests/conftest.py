@@ -35,6 +35,7 @@ def spark() -> SparkSession:
         .appName("obsframe-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.obsframe.scanPartitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
