@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsframe.functions.parse import READING_COLUMNS, observation_date
+from obsframe.functions.parse import MEASURES, READING_COLUMNS, observation_date
 from obsframe.operators import fetch
-from obsframe.plans.common import output_folder, readings
+from obsframe.operators.quality import latest_per_station_day
+from obsframe.operators.typed import measure_columns
+from obsframe.plans.common import codes, output_folder, readings
 from obsframe.sources import csv_files as csv
 from obsframe.sources.layout import read_by_year, with_year_field, write_by_year, write_partitioned
 from obsframe.sources.listing import listing_manifest as manifest_of
@@ -84,6 +86,46 @@ def rejected_observation_lines(spark: SparkSession, root: str) -> DataFrame:
     return _stored_lines(spark, root).where(F.col("status") == "rejected").select("path", "line_no", "line", "reason")
 
 
+def scan_csv_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The latest copy of every downloaded file as one table of text, by header name; no line is rejected."""
+    return csv.rows_by_header(csv.latest_copies(read_table(spark, root, "csv_files", spread_small=True)))
+
+
+def combined_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded readings and downloaded files as one typed table, stored by year: the latest delivery per station and day.
+
+    Both sources compete by delivery time. Undated rows and those of the unknown
+    station all stay; rows equal in every column appear once. Undated rows have a
+    folder of their own. Lines that cannot be loaded are kept under ``lines`` with
+    their path and reason.
+    """
+    out = output_folder(spark, "combined_observations")
+    files = read_table(spark, root, "csv_files", spread_small=True)
+    lines = csv.sorted_lines(csv.split_lines(csv.latest_copies(files)))
+    write_partitioned(lines, f"{out}/lines", "status")
+    loaded = spark.read.schema(lines.schema).parquet(f"{out}/lines").where(F.col("status") == "loaded")
+    # The latest copy of a path is the one fetched last, so its time needs no file bodies.
+    fetched = files.groupBy("path").agg(F.max("fetched_at").alias("loaded_at"))
+    text = ["station", "obs_date", "loaded_at", *MEASURES]
+    delivered = (
+        readings(spark, root)
+        .select(*text, F.lit("readings").alias("source"))
+        .unionByName(loaded.join(fetched, "path").select(*text, F.lit("files").alias("source")))
+    )
+    typed = delivered.select(
+        "station",
+        observation_date().alias("date"),
+        "source",
+        F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at"),
+        *measure_columns(MEASURES, codes(spark, root)),
+    )
+    table = latest_per_station_day(typed).select(
+        "station", "date", F.year("date").alias("year"), "source", F.col("loaded_at").alias("delivered_at"), *MEASURES
+    )
+    write_partitioned(table, f"{out}/observations", "year")
+    return read_by_year(spark, f"{out}/observations", table.schema).select(*table.columns)
+
+
 def write_by_year_job(spark: SparkSession, root: str) -> DataFrame:
     """Store the daily readings in one folder per observation year and read them back.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from obsframe.plans.sql_parts import obs_date
+from obsframe.plans.sql_parts import MEASURES, clean_value, obs_date
 
 _D = obs_date()
 
@@ -108,3 +108,23 @@ SELECT {", ".join(f"x[{i + 1}] AS {n}" for i, n in enumerate(_NAMES))}, path FRO
 """
 
 WRITE_BY_YEAR_SQL = f"SELECT *, year({_D})::INTEGER AS year FROM daily_readings"
+
+_HEADER_NAMES = _HEADER.replace('"', "").split(",")
+
+SCAN_CSV_DATASET_SQL = f"""
+WITH f AS (SELECT {_LINES} AS lines FROM ({_LATEST})),
+l AS (SELECT regexp_extract_all(lines[1], '"([^"]*)"?', 1) AS names, unnest(lines[2:]) AS line FROM f),
+g AS (SELECT names, regexp_extract_all(line, '"([^"]*)"?', 1) AS x FROM l WHERE trim(line) <> '')
+SELECT {", ".join(f"x[list_position(names, '{n}')] AS {n}" for n in _HEADER_NAMES)} FROM g
+"""
+
+COMBINED_OBSERVATIONS_SQL = f"""
+WITH f AS ({LOAD_OBSERVATIONS_SQL}),
+t AS (SELECT path, max(fetched_at) AS delivered_at FROM csv_files GROUP BY path),
+u AS (SELECT station, obs_date, {", ".join(MEASURES)}, 'readings' AS source, loaded_at AS delivered_at FROM daily_readings
+      UNION ALL SELECT station, obs_date, {", ".join(MEASURES)}, 'files', delivered_at FROM f JOIN t USING (path)),
+v AS (SELECT station, {_D} AS date, source, delivered_at, {", ".join(f"{clean_value(m)} AS {m}" for m in MEASURES)} FROM u)
+SELECT DISTINCT station, date, year(date)::INTEGER AS year, source, delivered_at, {", ".join(MEASURES)}
+FROM (SELECT * FROM v QUALIFY date IS NULL OR station = '99999999999'
+      OR delivered_at = max(delivered_at) OVER (PARTITION BY station, date))
+"""

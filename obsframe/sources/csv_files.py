@@ -40,6 +40,8 @@ LOADED_NAMES = tuple(
 
 GOOD_LINE_PATTERN = r'^"[^"]*"(?:,"[^"]*"){%d}\z' % (len(HEADER_NAMES) - 1)
 FIELD_PATTERN = r'"([^"]*)"'
+# The same, but the last field of a line that was cut off may lack its closing quote.
+OPEN_FIELD_PATTERN = r'"([^"]*)"?'
 BOM = "\ufeff"
 
 _SAFE_NAME = re.compile(r"^[^/\\]+$")
@@ -172,6 +174,25 @@ def loaded_rows(lines: DataFrame) -> DataFrame:
     return good.select(*[F.col("f")[i].alias(name) for i, name in enumerate(LOADED_NAMES)], "path")
 
 
+def rows_by_header(files: DataFrame) -> DataFrame:
+    """Every data line of every file (column ``body``) as text under the standard header names.
+
+    A value goes to the column that its own file's header names, in whatever
+    order. No line but a blank one is left out: a column that the header or a
+    cut-off line lacks is NULL.
+    """
+
+    def fields(line: Column) -> Column:
+        return F.regexp_extract_all(line, F.lit(OPEN_FIELD_PATTERN), F.lit(1))
+
+    lines = files.select(body_lines(F.col("body")).alias("_lines"))
+    per_file = lines.select(fields(F.try_element_at("_lines", F.lit(1))).alias("_names"), _data_lines(F.col("_lines")).alias("_data"))
+    places = F.array(*[F.array_position("_names", name).cast("int") - 1 for name in HEADER_NAMES])
+    rows = per_file.select(places.alias("_places"), F.explode("_data").alias("_line")).where(F.trim("_line") != "")
+    split = rows.select("_places", fields(F.col("_line")).alias("_fields"))
+    return split.select(*[F.get("_fields", F.col("_places")[i]).alias(name) for i, name in enumerate(HEADER_NAMES)])
+
+
 def sorted_lines(lines: DataFrame) -> DataFrame:
     """Every line of :func:`split_lines` with its fields and a ``status`` of ``loaded`` or ``rejected``.
 

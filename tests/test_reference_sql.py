@@ -13,6 +13,8 @@ import pytest
 from obsframe.plans import (
     archive,
     archive_sql,
+    climate,
+    climate_sql,
     orders,
     orders_sql,
     quality,
@@ -30,6 +32,7 @@ PAIRS = (
     (archive, archive_sql),
     (orders, orders_sql),
     (stations, stations_sql),
+    (climate, climate_sql),
 )
 
 
