@@ -62,19 +62,23 @@ def histogram(df: DataFrame, value: str | Column, bins: int = DEFAULT_BINS) -> D
     """Counts of ``value`` in ``bins`` equal-width bins: ``bin, lower, upper, count``, all bins, by ``bin``."""
     vals = df.select(_col(value).alias("v")).where(F.col("v").isNotNull())
     bounds = vals.agg(F.struct(*_range_struct(F.min("v"), F.max("v"), bins))).scalar()
-    lo, hi, w = bounds.getField("lo"), bounds.getField("hi"), bounds.getField("w")
-    counts = vals.groupBy(bin_index(F.col("v"), lo, hi, bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    # Selected once as a column, so that the plan holds the subquery once and not at every use of a bound.
+    counts = (
+        vals.select("v", bounds.alias("b"))
+        .groupBy(bin_index(F.col("v"), F.col("b.lo"), F.col("b.hi"), bins).alias("bin"))
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
     every_bin = (
         df.sparkSession.range(bins)
-        .select(F.col("id").cast("int").alias("bin"))
-        .where(lo.isNotNull())
+        .select(F.col("id").cast("int").alias("bin"), bounds.alias("b"))
+        .where(F.col("b.lo").isNotNull())
     )
     return (
         every_bin.join(counts, "bin", "left")
         .select(
             "bin",
-            (lo + F.col("bin") * w).alias("lower"),
-            (lo + (F.col("bin") + 1) * w).alias("upper"),
+            (F.col("b.lo") + F.col("bin") * F.col("b.w")).alias("lower"),
+            (F.col("b.lo") + (F.col("bin") + 1) * F.col("b.w")).alias("upper"),
             F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         )
         .orderBy("bin")
@@ -131,22 +135,19 @@ def scatter_grid(df: DataFrame, x: str | Column, y: str | Column, bins: int = DE
     ``x_bin, y_bin, x_center, y_center, count``.
     """
     pairs = df.select(_col(x).alias("x"), _col(y).alias("y")).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    b = pairs.agg(
+    bounds = pairs.agg(
         F.struct(*_range_struct(F.min("x"), F.max("x"), bins, "x"), *_range_struct(F.min("y"), F.max("y"), bins, "y"))
     ).scalar()
-    xlo, xhi, xw = b.getField("xlo"), b.getField("xhi"), b.getField("xw")
-    ylo, yhi, yw = b.getField("ylo"), b.getField("yhi"), b.getField("yw")
-    cells = pairs.groupBy(
-        bin_index(F.col("x"), xlo, xhi, bins).alias("x_bin"),
-        bin_index(F.col("y"), ylo, yhi, bins).alias("y_bin"),
-    ).agg(F.count(F.lit(1)).alias("count"))
-    return cells.select(
-        "x_bin",
-        "y_bin",
-        (((xlo + F.col("x_bin") * xw) + (xlo + (F.col("x_bin") + 1) * xw)) / 2).alias("x_center"),
-        (((ylo + F.col("y_bin") * yw) + (ylo + (F.col("y_bin") + 1) * yw)) / 2).alias("y_center"),
-        "count",
-    )
+
+    def cell(axis: str) -> Column:
+        return bin_index(F.col(axis), F.col(f"b.{axis}lo"), F.col(f"b.{axis}hi"), bins).alias(f"{axis}_bin")
+
+    def center(axis: str) -> Column:
+        lo, w, k = F.col(f"b.{axis}lo"), F.col(f"b.{axis}w"), F.col(f"{axis}_bin")
+        return (((lo + k * w) + (lo + (k + 1) * w)) / 2).alias(f"{axis}_center")
+
+    cells = pairs.select("x", "y", bounds.alias("b")).groupBy(cell("x"), cell("y")).agg(F.count(F.lit(1)).alias("count"))
+    return cells.select("*", bounds.alias("b")).select("x_bin", "y_bin", center("x"), center("y"), "count")
 
 
 def running_counts(vc: DataFrame, keys: Sequence[str], value: str = "v", count: str = "c") -> DataFrame:
