@@ -178,6 +178,26 @@ def test_repeated_passages_are_cut_once(spark):
     assert len(rows[1].removed) == 1 and len(rows[1].text) < len(texts[1]) - 0.7 * len(passage)
 
 
+def test_repeated_passages_without_sentence_ends_are_cut(spark):
+    passage, around = _words(30, 50), [_words(k, 40) for k in range(31, 35)]
+    one = " ".join(passage) + "."
+    short = " ".join(f"{' '.join(_words(k, 8))}." for k in range(40, 47))
+    texts = [
+        " ".join(around[0] + passage + around[1]),
+        " ".join(around[2] + passage + around[3]),
+        f"Before it. {one} After it.",
+        f"Start here. {short} {' '.join(around[0][::-1])}",
+        f"Other words. {short} {' '.join(around[1][::-1])}",
+    ]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in substring_dedup.without_repeats(df).collect()}
+    assert rows[0].text == texts[0] and rows[3].text == texts[3]
+    for i in (1, 2):
+        assert len(texts[i].split()) - len(rows[i].text.split()) >= 20
+    assert set(" ".join(around[2] + around[3]).split()) <= set(rows[1].text.split())
+    assert rows[4].text == texts[4].replace(short + " ", "")
+
+
 def test_log_probabilities_match_a_count_of_all_words(docs):
     train = {i for i in range(len(_texts())) if zlib.crc32(str(i).encode()) % 7 != 2}
     tokens = {i: [*re.findall(f"[^{SPACES}]+", (t or "").lower()), None] for i, t in enumerate(_texts())}
