@@ -1,7 +1,9 @@
 """Licence notices by an exact set-similarity join of text blocks with templates.
 
-A block (a line of a text) matches a template when it holds at least 80 % of the
-template's distinct words. Template words are put in one global order, rarest
+A block matches a template when it holds at least 80 % of the template's
+distinct words. The blocks are all windows of words a little longer than the
+template; line ends make no difference, so wrapped notices are found and words
+scattered over a long line are not. Template words are put in one global order, rarest
 in the corpus first. A match must then share a word of the template's prefix,
 must be long enough, and from the place of the first shared word enough words
 must be left; only blocks that pass these filters are compared in full, so no
@@ -11,10 +13,11 @@ match is missed.
 from __future__ import annotations
 
 import math
-import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,6 +67,7 @@ class Template:
     label: str
     words: list[bytes]  # distinct, rarest first
     need: int
+    span: int  # words in a block
     prefix: list[bytes] = field(init=False)
 
     def __post_init__(self) -> None:
@@ -81,6 +85,23 @@ class Template:
                 return 0.0
         return common / len(self.words)
 
+    def places(self, words: list[bytes], hits: list[int]) -> list[tuple[int, float]]:
+        """First word and containment of the best block of each notice; ``hits`` are the places of all prefix words."""
+        found: list[tuple[int, float]] = []
+        since, tried = -self.span, 0
+        for hit in hits:
+            first, tried = max(tried, hit - self.span + 1), hit + 1
+            if not self.containment(set(words[first : hit + self.span])):
+                continue
+            for at in range(first, tried):
+                share = self.containment(set(words[at : at + self.span]))
+                if share and at >= since + self.span:
+                    since = at
+                    found.append((at, share))
+                elif share and share >= found[-1][1]:
+                    found[-1] = at, share
+        return found
+
 
 def word_frequencies(docs: DataFrame, words: set[bytes], text: str = "text") -> Counter:
     """In how many texts each of ``words`` stands, over all of ``docs``."""
@@ -98,10 +119,17 @@ def word_frequencies(docs: DataFrame, words: set[bytes], text: str = "text") ->
 
 def ordered_templates(docs: DataFrame, templates: Mapping[str, tuple[str, ...]], containment: float, text: str = "text") -> list[Template]:
     """The templates with their words in the order of their frequency in ``docs``."""
-    sets = [(label, set(words_of(body))) for label, bodies in templates.items() for body in bodies]
-    frequency = word_frequencies(docs, set().union(*(s for _, s in sets)), text)
+    rows = [(label, words_of(body)) for label, bodies in templates.items() for body in bodies]
+    frequency = word_frequencies(docs, set().union(*(row for _, row in rows)), text)
     return [
-        Template(label, sorted(s, key=lambda w: (frequency[w], w)), math.ceil(containment * len(s) - 1e-9)) for label, s in sets if s
+        Template(
+            label,
+            sorted(set(row), key=lambda w: (frequency[w], w)),
+            math.ceil(containment * len(set(row)) - 1e-9),
+            math.ceil(len(row) / containment - 1e-9),
+        )
+        for label, row in rows
+        if row
     ]
 
 
@@ -116,17 +144,16 @@ def with_licenses(
 
     Its fields: ``n_words``; ``phrases``, an array of ``(label, word)`` with the
     place (from 0) of the first word of every phrase found, by place; and
-    ``blocks``, an array of ``(label, line, containment)`` for every line and
-    label that match. NULL and empty texts have no words and empty arrays. All
+    ``blocks``, an array of ``(label, line, containment)`` for every label and
+    line (from 0) in which a matching block begins. NULL and empty texts have no words and empty arrays. All
     other columns are passed on; an earlier column ``licenses`` is replaced.
     """
     source = docs.drop("licenses")
     ordered = ordered_templates(source, templates, containment, text)
-    by_word: dict[bytes, list[Template]] = {}
-    for template in ordered:
+    by_word: dict[bytes, list[int]] = {}
+    for n, template in enumerate(ordered):
         for word in template.prefix:
-            by_word.setdefault(word, []).append(template)
-    any_prefix = re.compile(rb"(?<![^ \n])(?:" + b"|".join(sorted(by_word)) + rb")(?![^ \n])") if by_word else None
+            by_word.setdefault(word, []).append(n)
     labels = {" ".join(w.decode() for w in words_of(p)).encode(): label for p, label in phrases.items()}
     marks = {p: max(p.split(), key=len) for p in labels}
 
@@ -151,19 +178,18 @@ def with_licenses(
                     seen = at
                     found.append({"label": label, "word": place})
                     at = row.find(b" " + phrase + b" ", at + 1)
-        blocks, done = {}, -1
-        for hit in any_prefix.finditer(plain) if any_prefix else ():
-            if hit.start() < done:
-                continue
-            start, end = plain.rfind(b"\n", 0, hit.start()) + 1, plain.find(b"\n", hit.start())
-            done = len(plain) if end < 0 else end
-            block = set(plain[start:done].split())
-            line = -1
-            for template in {id(t): t for w in block & by_word.keys() for t in by_word[w]}.values():
-                share = template.containment(block)
-                if share:
-                    line = plain.count(b"\n", 0, start) if line < 0 else line
-                    blocks[template.label, line] = max(share, blocks.get((template.label, line), 0.0))
+        hits: dict[int, list[int]] = {}
+        for at, word in enumerate(words):
+            if word in by_word:
+                for n in by_word[word]:
+                    hits.setdefault(n, []).append(at)
+        blocks: dict[tuple[str, int], float] = {}
+        line_ends = None
+        for n, places in hits.items():
+            for at, share in ordered[n].places(words, places):
+                line_ends = line_ends or list(accumulate(len(line.split()) for line in plain.split(b"\n")))
+                key = ordered[n].label, bisect_right(line_ends, at)
+                blocks[key] = max(share, blocks.get(key, 0.0))
         return {
             "n_words": len(words),
             "phrases": sorted(found, key=lambda f: (f["word"], f["label"])),

@@ -217,6 +217,21 @@ def test_licence_templates_and_phrases(spark):
     assert [b.label for b in rows[1].licenses.blocks] == ["gpl-3"] and not rows[2].licenses.blocks and not rows[3].licenses.n_words
 
 
+def test_licence_notices_run_across_lines(spark):
+    gpl = (
+        "# This program is free software: you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation."
+    )
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    gap = " ".join(_words(50, 30))
+    scattered = f" {gap} ".join("you may not use this file except in with the".split())
+    texts = [f"\n\n{gpl}\n{gap}\n{gpl}", bsd, scattered]
+    rows = licenses.with_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[(b.label, b.line, b.containment) for b in r.licenses.blocks] for r in rows] == [
+        [("gpl-3", 2, 1.0), ("gpl-3", 6, 1.0)], [("bsd", 0, 1.0)], []
+    ]
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     x = np.random.default_rng(8).normal(size=(400, 32))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
