@@ -2,8 +2,8 @@
 
 A disguised word (``1d10t``, ``i.d.i.o.t``, ``idiooot``) is a clean word sent
 through a noisy channel. Its possible readings form a character lattice; the
-Viterbi path that a letter-pair language model finds likeliest restores the
-word. Restored words are weighted by how often they and their beginnings
+Viterbi path that a letter-pair language model finds word. Signs with spaces between them (``m 0 r 0 n``) are read with word breaks
+as possible steps. Restored words words are weighted by how often they and their beginnings
 occur in toxic and other labelled texts, and a logistic model of a text's
 strongest words gives the score.
 """
@@ -42,7 +42,12 @@ SWAPPED, ADDED, REPEATED = -0.5, -2.5, -0.5
 CACHED_WORDS = 1 << 19
 
 _EDGES = ".,!?:;%$&*#\"'()[]{}<>|-_=+~/\\`"
-_SPACED = re.compile(rb"(?<= )[a-z](?: [a-z]){2,}(?= )")
+#: Edge signs that stand for no letter.
+_MARKS = "".join(c for c in _EDGES if c not in LOOKALIKES)
+#: Single letters, digits and signs with spaces between them.
+_SPACED = re.compile(rb"""(?<=[ "(])(?:[!-~]|[\xc3-\xdf][\x80-\xbf]|\xe2\x82\xac)(?: (?:[!-~]|[\xc3-\xdf][\x80-\xbf]|\xe2\x82\xac)){2,}(?=[.,!?:;"')]* )""")
+#: Signs that a word written with spaces has at most, and the log10 cost of a word that no text holds.
+_LONGEST, _UNKNOWN = 24, -2.0
 _TRIPLE = re.compile(r"(.)\1\1")
 _STRONGEST = 3
 _PRIOR_ROWS = 10.0
@@ -69,6 +74,17 @@ class LetterModel:
     def restored(self, word: str) -> str:
         """The likeliest clean spelling of ``word``: the best path through the lattice of its readings."""
         paths: dict[str, tuple[float, tuple | None]] = {" ": (0.0, None)}
+        for paths in self._paths(word):
+            pass
+        return self._end(paths)[1]
+
+    def beginnings(self, word: str) -> Iterator[tuple[float, str]]:
+        """Score and likeliest clean spelling of the first sign of ``word``, the first two, and so on."""
+        return map(self._end, self._paths(word))
+
+    def _paths(self, word: str) -> Iterator[dict[str, tuple[float, tuple | None]]]:
+        """After each sign of ``word``, the best path to every letter it can end with."""
+        paths: dict[str, tuple[float, tuple | None]] = {" ": (0.0, None)}
         for at, sign in enumerate(word):
             letters = [(sign, 0.0)] if sign.isalpha() else [(c, SWAPPED) for c in LOOKALIKES.get(sign, "")]
             found: dict[str, tuple[float, tuple | None]] = {}
@@ -82,21 +98,42 @@ class LetterModel:
                     if c not in found or total > found[c][0]:
                         found[c] = (total, way)
             paths = found
+            yield paths
+
+    def _end(self, paths: dict[str, tuple[float, tuple | None]]) -> tuple[float, str]:
         last = max(paths, key=lambda c: (paths[c][0] + self.pairs.get(c + " ", self.unseen), c))
-        path, out = paths[last][1], []
+        score, path = paths[last]
+        out = []
         while path:
             out.append(path[0])
             path = path[1]
-        return "".join(reversed(out))
+        return score + self.pairs.get(last + " ", self.unseen), "".join(reversed(out))
+
+
+def _plain(word: bytes) -> str:
+    """``word`` without spaces and without signs at its edges."""
+    return word.decode("utf-8", "replace").replace(" ", "").strip(_EDGES)
 
 
-def _plain(word: bytes, letters: LetterModel | None) -> str:
-    """``word`` without signs at its edges, restored where its spelling looks disguised."""
+def _readings(word: bytes, letters: LetterModel) -> set[str]:
+    """What ``word`` may stand for: itself without signs at its edges, restored where its spelling looks disguised.
+
+    A sign at an edge may be punctuation or a letter (``$tupid``), so both are read.
+    """
     text = word.decode("utf-8", "replace")
     core = text.strip(_EDGES)
-    if core.isalpha() and not _TRIPLE.search(core):
-        return core
-    return letters.restored(text.rstrip(".,!?:;\"')")) if letters and any(map(str.isalpha, core)) else core
+    if not any(map(str.isalpha, core)):
+        return {core}
+    clean = core.isalpha() and not _TRIPLE.search(core)
+    found = {core if clean else letters.restored(text.rstrip(".,!?:;\"')"))}
+    whole = text.strip(_MARKS)
+    if whole[0] in LOOKALIKES or whole[-1] in LOOKALIKES:
+        found.add(letters.restored(whole))
+    return found
+
+
+def _word_slot(word: str) -> int:
+    return zlib.crc32(b"=" + word.encode()) % SLOTS
 
 
 def _slots(word: str) -> list[int]:
@@ -106,11 +143,11 @@ def _slots(word: str) -> list[int]:
 
 
 def _words(text: bytes | None) -> set[bytes]:
-    """The distinct lower-case words of a text; letters written with spaces between them are joined too."""
+    """The distinct lower-case words of a text; runs of single signs are in it too, with their spaces."""
     plain = b" " + (text or b"").translate(LOWER) + b" "
     words = set(plain.split(b" "))
     words.discard(b"")
-    words.update(m.replace(b" ", b"") for m in _SPACED.findall(plain))
+    words.update(_SPACED.findall(plain))
     return words
 
 
@@ -139,6 +176,7 @@ class ToxicityModel:
     weights: np.ndarray
     letters: LetterModel
     coefficients: np.ndarray
+    known: np.ndarray  # log10 share of each word among the words of all texts, by slot
 
     def scores(self, texts: list[bytes | None], kept: _Kept) -> np.ndarray:
         if not self.coefficients[1:].any():
@@ -146,9 +184,27 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(_strongest(texts, kept) @ self.coefficients)))
 
     def weight_of(self, word: bytes) -> float:
-        slots = _slots(_plain(word, self.letters))
+        words = self.separated(word) if b" " in word else _readings(word, self.letters)
+        slots = [s for w in words for s in _slots(w)]
         return float(self.weights[slots].max()) if slots else 0.0
 
+    def separated(self, run: bytes) -> list[str]:
+        """The likeliest words that the single signs of ``run`` spell: a word may end after each of them."""
+        signs = run.decode("utf-8", "replace").replace(" ", "")
+        if not any(map(str.isalpha, signs)):
+            return []
+        best: list[tuple[float, int, str]] = [(0.0, 0, "")] + [(-math.inf, 0, "")] * len(signs)
+        for start in range(len(signs)):
+            for end, (score, word) in enumerate(self.letters.beginnings(signs[start : start + _LONGEST]), start + 1):
+                total = best[start][0] + max(score + _UNKNOWN, float(self.known[_word_slot(word)]) if word else -math.inf)
+                if total > best[end][0]:
+                    best[end] = total, start, word
+        words, at = [], len(signs)
+        while at:
+            _, at, word = best[at]
+            words.append(word)
+        return words[::-1]
+
 
 def _strongest(texts: list[bytes | None], kept: _Kept) -> np.ndarray:
     """A one and the largest word weights of each text."""
@@ -186,17 +242,21 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
         pairs: Counter = Counter()
 
         def slots(word: bytes) -> list[int]:
-            plain = _plain(word, None)
-            if plain.isalpha():
+            plain = _plain(word)
+            if plain.isalpha() and b" " not in word:
                 pairs.update(map("".join, zip(" " + plain, plain + " ")))
             return _slots(plain)
 
-        kept, counts, n = _Kept(slots), np.zeros((2, SLOTS), np.int32), [0, 0]
+        # Rows: texts with the feature that are clean, that are toxic, and texts with the word written without spaces.
+        kept, counts, n = _Kept(slots), np.zeros((3, SLOTS), np.int32), [0, 0]
+        whole = _Kept(lambda word: _word_slot(_plain(word)))
         for batch in slices(batches):
             labels = batch.column(batch.schema.get_field_index("label")).to_pylist()
             for y, body in zip(labels, texts_of(batch)):
                 n[y] += 1
-                counts[y, list({s for w in _words(body) for s in kept[w]})] += 1
+                words = _words(body)
+                counts[y, list({s for w in words for s in kept[w]})] += 1
+                counts[2, list({whole[w] for w in words if b" " not in w})] += 1
         if any(n):
             yield pa.RecordBatch.from_pydict(
                 {
@@ -232,14 +292,16 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     letters = LetterModel.of(Counter({p: n for r in parts for p, n in zip(r["pairs"], r["times"])}))
     if not clean_rows or not toxic_rows:
         odds = 10.0 if toxic_rows else -10.0
-        return ToxicityModel(np.zeros(SLOTS, np.float32), letters, np.array([odds] + [0.0] * _STRONGEST))
-    clean, toxic = np.concatenate([np.frombuffer(r["counts"], np.int32).reshape(2, -1) for r in parts], axis=1)
+        return ToxicityModel(np.zeros(SLOTS, np.float32), letters, np.array([odds] + [0.0] * _STRONGEST), np.zeros(SLOTS, np.float32))
+    clean, toxic, whole = np.concatenate([np.frombuffer(r["counts"], np.int32).reshape(3, -1) for r in parts], axis=1)
+    known = np.full(SLOTS, -np.inf, np.float32)
+    known[whole > 0] = np.log10(whole[whole > 0] / whole.sum())
     share = toxic_rows / (clean_rows + toxic_rows)
     # A labelled text is weighed by what the other texts say: its own count is taken off.
     without = (_weights(toxic, clean - 1, share), _weights(toxic - 1, clean, share))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [_Kept(ToxicityModel(w, letters, np.zeros(1)).weight_of) for w in without]
+        kept = [_Kept(ToxicityModel(w, letters, np.zeros(1), known).weight_of) for w in without]
         for batch in slices(batches):
             labels = batch.column(batch.schema.get_field_index("label")).to_pylist()
             rows = [_strongest([body], kept[y])[0].tolist() for y, body in zip(labels, texts_of(batch))]
@@ -247,7 +309,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
 
     found = source.mapInArrow(weigh, "label int, row array<double>").limit(rows).toPandas()
     fitted = _logistic(np.array(found["row"].tolist()), found["label"].to_numpy(float))
-    return ToxicityModel(_weights(toxic, clean, share), letters, fitted)
+    return ToxicityModel(_weights(toxic, clean, share), letters, fitted, known)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "toxicity") -> DataFrame:

@@ -134,6 +134,13 @@ def test_toxicity_restores_and_scores(spark):
     got = toxicity.with_toxicity(spark.createDataFrame([(t, "old") for t in asked], "text string, toxicity string"), model)
     scores = [r.toxicity for r in got.collect()]
     assert min(scores[:3]) >= toxicity.THRESHOLD > max(scores[3:])
+    # Invented spellings of the invented word above.
+    hidden = ["x $nag! y", "so g r u m b 1 0 r it is", "so a g r u m b l o r it", "g r u m b l 0 r.", "x grumb|o+ y"]
+    assert model.separated(b"a g r u m b 1 0 r") == ["a", "grumblor"]
+    got = toxicity.with_toxicity(spark.createDataFrame([(t,) for t in hidden], "text string"), model)
+    assert [r.toxicity >= toxicity.THRESHOLD for r in got.collect()] == [False, True, True, True, True]
+    edges = toxicity.LetterModel.of(Counter({p: 9 for w in ("stupid", "idiot", "ass") for p in map("".join, zip(" " + w, w + " "))}))
+    assert [w in toxicity._readings(s, edges) for s, w in ((b"$tupid", "stupid"), (b"!diot,", "idiot"), (b"a$$", "ass"))] == [True] * 3
     assert toxicity.with_toxicity(labelled.limit(0), toxicity.fit_toxicity(labelled.limit(0))).count() == 0
 
 
