@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from obsframe.llm import (
     exact_dedup,
+    fill_in_middle,
+    language_id,
     language_model,
     licenses,
     mixing,
@@ -136,3 +138,26 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """Sampling probability of every document, and whether it is in the mixture."""
     docs = read_table(spark, root, "documents")
     return mixture(docs).select("doc_id", "source", "lang", "probability", "sampled")
+
+
+def fill_in_middle_forms(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange nine tenths of the documents for filling in their middle; checksums of the output and of the text made back from it."""
+    made = fill_in_middle.with_fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"))
+    output = F.col("fim.output")
+    return made.select(
+        "doc_id",
+        "fim.n",
+        "fim.form",
+        "fim.prefix_chars",
+        "fim.middle_chars",
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored_text(output, F.col("fim.form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document; a quarter of them (fold 2 of 4) is held out to measure the model."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit_languages(docs.filter(_fold("doc_id", 4) != 2))
+    found = language_id.with_language(docs.select("doc_id", "text"), model, score="score")
+    return found.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
