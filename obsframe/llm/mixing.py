@@ -19,7 +19,12 @@ from obsframe.sources.scratch import stored
 KEEP = 0.8
 #: Targets are the present shares to this power, made to sum to one: below 1 lifts small values.
 FLATTEN = 0.8
-ROUNDS = 5
+#: Largest relative difference between the tokens kept of a value and its target.
+TOLERANCE = 0.004
+#: Most rounds; targets that exclude each other would go on forever.
+ROUNDS = 50
+#: Where rounds gain little, as with many probabilities held at 1, a step goes further than its own dimension asks, by this power.
+STRIDE = 1.6
 
 
 def _same(left: DataFrame, right: DataFrame, names: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,19 +34,34 @@ def _same(left: DataFrame, right: DataFrame, names: Sequence[str], how: str = "i
     return left.join(right, on, how).drop(*[f"_right_{n}" for n in names])
 
 
+def _level(values: DataFrame, amount: float) -> float:
+    """The number by which shares become tokens, so that all values together have ``amount`` and none more than there is of it."""
+    level = 0.0
+    while True:
+        full = F.col("share") * F.lit(level) >= F.col("_has")
+        held, free = values.agg(F.sum(F.when(full, F.col("_has")).otherwise(0.0)), F.sum(F.when(full, 0.0).otherwise(F.col("share")))).first()
+        higher = (amount - held) / free if free else level
+        if higher <= level * (1 + 1e-9):  # nothing more is full
+            return level
+        level = higher
+
+
 def keep_probabilities(
     cells: DataFrame,
     dimensions: Sequence[str],
     keep: float = KEEP,
     flatten: float = FLATTEN,
     shares: Mapping[str, DataFrame] | None = None,
+    tolerance: float = TOLERANCE,
     rounds: int = ROUNDS,
 ) -> DataFrame:
     """``cells`` (dimensions and ``tokens``) with ``probability``, 0 to 1.
 
     ``shares`` may give a table ``(dimension, share)`` for a dimension; others
-    get their present shares to the power ``flatten``. A value whose target is
-    more than it has keeps all it has. NULL is a value like others.
+    get their present shares to the power ``flatten``. What a value lacks to
+    its target is shared out among the others, so that all dimensions ask for
+    the same number of tokens. Rounds end when all targets are met within
+    ``tolerance``. NULL is a value like others.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     current = cells.withColumn("probability", F.lit(float(keep)))
@@ -49,26 +69,26 @@ def keep_probabilities(
     for name in dimensions:
         values = cells.groupBy(name).agg(F.sum("tokens").alias("_has"))
         if shares and name in shares:
-            wanted = _same(values, shares[name].select(name, "share"), [name], "left").fillna(0.0, ["share"])
+            values = _same(values, shares[name].select(name, F.col("share").cast("double")), [name], "left").fillna(0.0, ["share"])
         else:
-            power = F.pow(F.col("_has") / F.lit(float(max(total, 1))), F.lit(flatten))
-            norm = values.agg(F.sum(power)).first()[0] or 1.0
-            wanted = values.withColumn("share", power / F.lit(norm))
-        targets[name] = stored(
-            wanted.select(name, F.least(F.col("_has"), F.col("share") * F.lit(keep * total)).alias("_target")), "targets"
-        )
-    for _ in range(rounds):
+            values = values.withColumn("share", F.pow(F.col("_has") / F.lit(float(max(total, 1))), F.lit(flatten)))
+        values = stored(values, "values")
+        level = _level(values, keep * total)
+        targets[name] = values.select(name, F.least(F.col("_has"), F.col("share") * F.lit(level)).alias("_target"))
+    stride, last = 1.0, float("inf")
+    for _ in range(rounds if total else 0):
+        steps = []
         for name in dimensions:
             sums = current.groupBy(name).agg(F.sum(F.col("tokens") * F.col("probability")).alias("_kept"))
-            factors = _same(sums, targets[name], [name]).select(
-                name, F.when(F.col("_kept") > 0, F.col("_target") / F.col("_kept")).otherwise(F.lit(1.0)).alias("_factor")
-            )
-            current = stored(
-                _same(current, factors, [name])
-                .withColumn("probability", F.least(F.lit(1.0), F.col("probability") * F.col("_factor")))
-                .drop("_factor"),
-                "cells",
-            )
+            ratio = F.when(F.col("_kept") > 0, F.col("_target") / F.col("_kept")).otherwise(F.lit(1.0))
+            steps.append(stored(_same(sums, targets[name], [name]).select(name, ratio.alias("_ratio")), "ratios"))
+            moved = F.least(F.lit(1.0), F.col("probability") * F.pow("_ratio", F.lit(stride)))
+            current = _same(current, steps[-1], [name]).withColumn("probability", moved).drop("_ratio")
+        current = stored(current, "cells")
+        off = reduce(DataFrame.unionAll, [s.select("_ratio") for s in steps]).agg(F.max(F.abs(F.col("_ratio") - 1))).first()[0]
+        if off <= tolerance:
+            break
+        stride, last = STRIDE if off > last / 2 else 1.0, off
     return current
 
 

@@ -87,6 +87,54 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def best_pairs(queries: np.ndarray, vectors: np.ndarray, nodes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, node and inner product of the ``k`` best vectors of every query; ties go to the smaller node."""
+    rough = queries @ vectors.T
+    least = np.partition(rough, -k, axis=1)[:, -k] if k < len(vectors) else np.full(len(queries), -np.inf)
+    # Equal products can differ in the last bits of a matrix product: take all that may be among the best, then add each up alike.
+    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    q, v = np.nonzero(rough >= (least - slack)[:, None])
+    score = np.concatenate([(queries[q[a : a + BLOCK]] * vectors[v[a : a + BLOCK]]).sum(axis=1) for a in range(0, len(q), BLOCK)])
+    order = np.lexsort((nodes[v], -score, q))
+    q, v, score = q[order], v[order], score[order]
+    best = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return q[best], nodes[v[best]], score[best]
+
+
+def _nearest_classes(asked: DataFrame, classes: DataFrame, k: int, tables: int, probed: float) -> DataFrame:
+    """``query, vec_id, score``: of the ``k`` + 1 classes found nearest to each class of ``asked``, all ids kept."""
+    layout = "node long, vector binary, dim int, lsh_table int, cell int"
+    cells = 2 * (classes.agg(F.max(F.size("vector"))).first()[0] or 1)
+    vector_blocks = -(-classes.count() // (cells * BLOCK)) or 1
+    query_blocks = -(-round(asked.count() * probed) // BLOCK) or 1
+
+    def in_blocks(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        """Each row in its own block, and once for every block of the other side."""
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))
+        return df.withColumn(own, F.pmod(F.xxhash64("node"), F.lit(blocks).cast("long"))).withColumn(other, every)
+
+    keys = ["dim", "lsh_table", "cell", "vector_block", "query_block"]
+    filed = classes.select("node", "vector").mapInArrow(_file(tables, None), layout)
+    filed = in_blocks(filed, "vector_block", vector_blocks, "query_block", query_blocks)
+    probes = asked.select("node", "vector").mapInArrow(_file(tables, probed), layout)
+    probes = in_blocks(probes, "query_block", query_blocks, "vector_block", vector_blocks)
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found = []
+        if left.num_rows and right.num_rows:
+            q, v = (np.stack([np.frombuffer(b, np.float64) for b in t["vector"].to_pylist()]) for t in (left, right))
+            names, nodes = left["node"].to_numpy(), right["node"].to_numpy()
+            for a in range(0, len(q), 256):
+                at, node, score = best_pairs(q[a : a + 256], v, nodes, k + 1)
+                found.append(pa.table({"query": names[a + at], "node": node, "score": score}))
+        return pa.concat_tables(found) if found else pa.table({c: pa.array([], t) for c, t in (("query", "i8"), ("node", "i8"), ("score", "f8"))})
+
+    pairs = probes.groupBy(*keys).cogroup(filed.groupBy(*keys)).applyInArrow(compare, "query long, node long, score double").distinct()
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    kept = pairs.withColumn("nth", F.row_number().over(best)).filter(F.col("nth") <= k + 1)
+    return kept.join(classes.select("node", "ids"), "node").select("query", F.explode("ids").alias("vec_id"), "score")
+
+
 def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
@@ -102,7 +150,8 @@ def nearest_vectors(
     ``vec_id``) holds; candidates are all rows but the query's own. ``score`` is
     the inner product in double precision; ties go to the smaller id. NULL and
     zero vectors, those with a NULL, NaN or infinite component and rows without
-    an id take no part, and only vectors of equal length are compared. Hashing
+    an id take no part, and only vectors of equal length are compared. Queries
+    with at most ``k`` others get all of them. Hashing
     looks at directions, so vectors should have about the same norm. Rows that
     repeat an id and vector count once.
     """
@@ -122,52 +171,18 @@ def nearest_vectors(
     )
     asked = classes.join(queries.select("node").distinct(), "node", "left_semi")
 
-    layout = "node long, vector binary, dim int, lsh_table int, cell int"
-    cells = 2 * (classes.agg(F.max(F.size("vector"))).first()[0] or 1)
-    vector_blocks = -(-classes.count() // (cells * BLOCK)) or 1
-    query_blocks = -(-round(asked.count() * probed) // BLOCK) or 1
-
-    def in_blocks(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        """Each row in its own block, and once for every block of the other side."""
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))
-        return df.withColumn(own, F.pmod(F.xxhash64("node"), F.lit(blocks).cast("long"))).withColumn(other, every)
+    nearest = stored(_nearest_classes(asked, classes, k, tables, probed), "nearest")
+    # Where the cells looked into hold too few vectors, all cells are searched.
+    full = nearest.groupBy("query").count().filter(F.col("count") > k).select(F.col("query").alias("node"))
+    short = stored(asked.join(full, "node", "left_anti"), "short")
+    if not short.isEmpty():
+        rest = _nearest_classes(short, classes, k, 1, 1.0)
+        nearest = nearest.join(short.select(F.col("node").alias("query")), "query", "left_anti").unionByName(rest)
 
-    keys = ["dim", "lsh_table", "cell", "vector_block", "query_block"]
-    filed = classes.select("node", "vector").mapInArrow(_file(tables, None), layout)
-    filed = in_blocks(filed, "vector_block", vector_blocks, "query_block", query_blocks)
-    probes = asked.select("node", "vector").mapInArrow(_file(tables, probed), layout)
-    probes = in_blocks(probes, "query_block", query_blocks, "vector_block", vector_blocks)
-
-    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
-        schema = pa.schema([("query", pa.int64()), ("near", pa.list_(pa.struct([("node", pa.int64()), ("score", pa.float64())])))])
-        if not left.num_rows or not right.num_rows:
-            return schema.empty_table()
-        q, v = (np.stack([np.frombuffer(b, np.float64) for b in t["vector"].to_pylist()]) for t in (left, right))
-        nodes = right["node"].to_numpy()
-        best = []
-        for a in range(0, len(q), 256):
-            part = q[a : a + 256]
-            score = part @ v.T
-            top = np.argpartition(-score, min(k, len(v) - 1), axis=1)[:, : k + 1]
-            # The product of one pair must not depend on the rest of its block.
-            exact = np.stack([(v[t] * row).sum(axis=1) for t, row in zip(top, part)])
-            best += [[{"node": n, "score": s} for n, s in zip(nodes[t].tolist(), e.tolist())] for t, e in zip(top, exact)]
-        return pa.table([left["node"], pa.array(best, schema.field("near").type)], schema=schema)
-
-    found = probes.groupBy(*keys).cogroup(filed.groupBy(*keys)).applyInArrow(compare, "query long, near array<struct<node: long, score: double>>")
-    pairs = found.select("query", F.inline("near")).distinct()
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    nearest = (
-        pairs.withColumn("nth", F.row_number().over(best))
-        .filter(F.col("nth") <= k + 1)
-        .join(classes.select("node", "ids"), "node")
-        .select("query", F.explode("ids").alias("vec_id"), "score")
-        .groupBy("query")
-        .agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id", "score"))).alias("near"))
-    )
+    near = nearest.groupBy("query").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("order"), "vec_id", "score"))).alias("near"))
     others = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return (
-        queries.join(nearest, F.col("node") == F.col("query"))
+        queries.join(near, F.col("node") == F.col("query"))
         .select("query_id", F.posexplode(others).alias("at", "found"))
         .select("query_id", (F.col("at") + 1).alias("rank"), "found.vec_id", "found.score")
     )

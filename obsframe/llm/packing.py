@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsframe.llm.text import LOWER, columns, record_batch, slices, texts_of
+from obsframe.llm.text import LOWER, PLAIN_SPACES, columns, record_batch, slices, texts_of
 from obsframe.sources.scratch import stored
 
 CAPACITY = 2048
@@ -32,7 +32,7 @@ _PUNCTUATION = b".,!?:;%$&*#"
 
 
 class _WordIds(dict):
-    """Token ids (little-endian uint32 bytes) of lower-case words, found when first asked for."""
+    """Token ids (little-endian uint32 bytes) of words, found when first asked for."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -45,10 +45,10 @@ class _WordIds(dict):
             self.clear()
             self[b""] = b""
         core = word.rstrip(_PUNCTUATION)
-        if core.isalpha():  # only ASCII letters: nothing to normalise or split before the merges
+        if core.isalpha() and core.islower():  # only a-z: nothing to normalise or split before the merges
             ids = [t.id for t in self.tokenizer.model.tokenize(core.decode())]
             found = np.array(ids, "<u4").tobytes() + (self[word[len(core) :]] if len(core) < len(word) else b"")
-        elif core and len(core) < len(word) and core.decode().isalpha():
+        elif core and len(core) < len(word) and core.decode().lower().isalpha():  # lower-casing can add marks that join what follows
             found = self[core] + self[word[len(core) :]]
         else:
             found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
@@ -56,6 +56,12 @@ class _WordIds(dict):
         return found
 
 
+def word_ids(known: _WordIds, text: bytes) -> bytes:
+    """Token ids of a text, put together from those of its words."""
+    # Special tokens are told apart by their case.
+    return b"".join(map(known.__getitem__, text.translate(PLAIN_SPACES if b"<|" in text else LOWER).split(b" ")))
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer: str | None = None,
@@ -82,8 +88,7 @@ def token_pieces(
         for batch in slices(batches):
             rows: dict[str, list] = {name: [] for name in schema.names}
             for key, body in zip(batch.column(batch.schema.get_field_index("doc_id")).to_pylist(), texts_of(batch)):
-                words = (body or b"").translate(LOWER).split(b" ")
-                ids = b"".join(map(cache.__getitem__, words)) + end
+                ids = word_ids(cache, body or b"") + end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     for name, value in zip(schema.names, (key, n, at // 4, len(part) // 4, part)):

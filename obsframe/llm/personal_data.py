@@ -86,7 +86,7 @@ def find_spans(text: str) -> list[Span]:
     """All spans of a text by kind, then start. Spans of different kinds may overlap."""
     found = [Span("email", a, b, 1.0) for a, b in _emails(text)] if "@" in text else []
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m.group().split("."))):
             found.append(Span("ip", *m.span(), 1.0))
     if _LONG_DIGITS.search(text):
         for m in _CARD.finditer(text):

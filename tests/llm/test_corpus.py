@@ -156,6 +156,30 @@ def test_mixture_reaches_its_targets(spark):
     assert kept["en"] == pytest.approx(100, rel=0.02) and kept["de"] == pytest.approx(100, rel=0.02)
 
 
+def test_mixture_shares_out_what_small_values_lack(spark):
+    """With the default settings, small values keep all they have, the others fill up, and the sample follows the probabilities."""
+    rng = np.random.default_rng(6)
+    rows = [
+        (i if i % 50 else None, ["a", "b", None, "c"][min(3, rng.geometric(0.6) - 1)], ["en", "de", "fr"][min(2, rng.geometric(0.7) - 1)], float(rng.integers(1, 9)))
+        for i in range(20_000)
+    ]
+    df = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens double").withColumn("sampled", F.lit("clash"))
+    mixed = mixing.mixed_sample(df, {"source": F.col("source"), "lang": F.col("lang")}, F.col("tokens"))
+    rates = {(r.source, r.lang): r.probability for r in mixed.select("source", "lang", "probability").distinct().collect()}
+    total = sum(r[3] for r in rows)
+    for at, place in ((1, 0), (2, 1)):
+        has, kept = Counter(), Counter()
+        for r in rows:
+            has[r[at]] += r[3]
+            kept[r[at]] += r[3] * rates[r[1], r[2]]
+        share = {v: (n / total) ** mixing.FLATTEN for v, n in has.items()}
+        level = next(x for x in np.linspace(0, 3 * total, 300_000) if sum(min(has[v], s * x) for v, s in share.items()) >= mixing.KEEP * total)
+        for v in has:
+            assert kept[v] == pytest.approx(min(has[v], share[v] * level), rel=0.005), (place, v)
+    by_rate = mixed.filter("doc_id IS NOT NULL").groupBy("probability").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("sampled").cast("int")).alias("share"))
+    assert mixed.count() == len(rows) and all(abs(r.share - r.probability) < 4 * (0.25 / r.n) ** 0.5 for r in by_rate.collect())
+
+
 def test_personal_data_spans():
     text = "mail a@b@c.de, 4539 1488 0343 6467 or 4539 1488 0343 6468; ip 10.0.0.256 1.2.3.4, +1 (234) 555-0199. IBAN DE89370400440532013000"
     got = [(s.kind, text[s.start : s.end]) for s in personal_data.find_spans(text)]
@@ -165,6 +189,38 @@ def test_personal_data_spans():
     ]
 
 
+def test_certain_kinds_follow_their_patterns():
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    checks = {
+        "email": lambda s: True,
+        "ip": lambda s: all(int(p) <= 255 for p in s.split(".")),
+        "card": lambda s: 13 <= len(re.sub("[^0-9]", "", s)) <= 19 and personal_data.luhn(re.sub("[^0-9]", "", s)),
+        "phone": lambda s: 9 <= len(re.sub("[^0-9]", "", s)) <= 15,
+    }
+    rng = np.random.default_rng(3)
+    pieces = [*"0123456789", *"0123456789", "00", "255", ".", ".", "-", " ", "+", "(", ")", "@", "a", "b.c", "%", "é", "4539148803436467", "\n"]
+    texts = ["".join(rng.choice(pieces, rng.integers(1, 60))) for _ in range(20_000)] + ["0" * 5000 + ".1.1.1", "1" * 5000 + ".1.1.1", "a@" * 5000]
+    for text in texts:
+        wanted = [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if len(m.group()) > 1000 and k == "card" or checks[k](m.group()[-4000:])]
+        found = [(s.kind, s.start, s.end) for s in personal_data.find_spans(text) if s.kind in personal_data.CERTAIN]
+        assert found == [w for w in wanted if w[0] != "card" or w[2] - w[1] < 1000], text[:100]
+
+
+def test_token_ids_equal_the_tokenizer():
+    tokenizer = packing._WordIds(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = np.random.default_rng(7)
+    letters = [*"abcXYZ", "İ", "I\u0307", "é", "ẞ", "Σ", "ß", "日", "\u0301", "Ⅷ", "٣", "½", *".,!?:;%$&*#'_-", "'s", "'re", "0", "12", "😀", "\u00a0", "<|", "|>"]
+    texts = ["".join(rng.choice(letters, rng.integers(1, 12))) for _ in range(20_000)]
+    texts += ["BİRLİĞİ,", "don't", "<|endoftext|>", "<|ENDOFTEXT|>", "x<|endoftext|>y"]
+    for text, wanted in zip(texts, tokenizer.tokenizer.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(packing.word_ids(tokenizer, text.encode()), "<u4").tolist() == wanted.ids, text
+
+
 def test_every_operator_takes_empty_and_odd_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.duplicate_texts(none).count() == near_dedup.near_duplicates(none).count() == 0
@@ -252,3 +308,20 @@ def test_nearest_vectors_against_all_pairs(spark):
     np.fill_diagonal(near, -9)
     hits = sum(len(set(np.lexsort((np.arange(400), -near[q]))[:10]) & set(v)) for q, v in got.items())
     assert sorted(got) == list(range(0, 400, 20)) and hits >= 0.9 * 200
+
+
+def test_few_and_tied_vectors_are_all_found(spark):
+    """Whole numbers in few places: most products are equal, and some vectors repeat."""
+    x = np.random.default_rng(9).integers(-1, 2, (600, 8)).astype(float)
+    x[0] = 1
+    for n in (1, 2, 11, 21, 600):
+        df = spark.createDataFrame([(i, v.tolist(), i) for i, v in enumerate(x[:n])] * 2, "vec_id long, embedding array<double>, node long")
+        rows = neighbours.nearest_vectors(df, F.col("vec_id") % 20 == 0, probed=1.0 if n == 600 else neighbours.PROBED).collect()
+        got: dict[int, list] = {}
+        for r in sorted(rows, key=lambda r: (r.query_id, r.rank)):
+            got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+        use = [i for i in range(n) if x[i].any()]
+        for q in [i for i in use if i % 20 == 0]:
+            near = sorted((-float(x[i] @ x[q]), i) for i in use if i != q)[:20]
+            assert got.get(q, []) == [(i, -s) for s, i in near], (n, q)
+    assert neighbours.nearest_vectors(df.limit(0), F.col("vec_id") % 20 == 0).collect() == []
