@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsframe.sources.scratch import stored
@@ -21,8 +21,8 @@ KEEP = 0.8
 FLATTEN = 0.8
 #: Largest relative difference between the tokens kept of a value and its target.
 TOLERANCE = 0.004
-#: Most rounds; targets that exclude each other would go on forever.
-ROUNDS = 50
+#: Most rounds; targets that exclude each other would go on forever. Some rounds are run before their result is stored and checked.
+ROUNDS, UNCHECKED = 60, 4
 #: Where rounds gain little, as with many probabilities held at 1, a step goes further than its own dimension asks, by this power.
 STRIDE = 1.6
 
@@ -65,7 +65,6 @@ def keep_probabilities(
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     current = cells.withColumn("probability", F.lit(float(keep)))
-    targets = {}
     for name in dimensions:
         values = cells.groupBy(name).agg(F.sum("tokens").alias("_has"))
         if shares and name in shares:
@@ -74,22 +73,26 @@ def keep_probabilities(
             values = values.withColumn("share", F.pow(F.col("_has") / F.lit(float(max(total, 1))), F.lit(flatten)))
         values = stored(values, "values")
         level = _level(values, keep * total)
-        targets[name] = values.select(name, F.least(F.col("_has"), F.col("share") * F.lit(level)).alias("_target"))
+        target = F.least(F.col("_has"), F.col("share") * F.lit(level)).alias(f"_target_{name}")
+        current = _same(current, values.select(name, target), [name])
+    current = stored(current, "cells")
     stride, last = 1.0, float("inf")
-    for _ in range(rounds if total else 0):
-        steps = []
-        for name in dimensions:
-            sums = current.groupBy(name).agg(F.sum(F.col("tokens") * F.col("probability")).alias("_kept"))
-            ratio = F.when(F.col("_kept") > 0, F.col("_target") / F.col("_kept")).otherwise(F.lit(1.0))
-            steps.append(stored(_same(sums, targets[name], [name]).select(name, ratio.alias("_ratio")), "ratios"))
-            moved = F.least(F.lit(1.0), F.col("probability") * F.pow("_ratio", F.lit(stride)))
-            current = _same(current, steps[-1], [name]).withColumn("probability", moved).drop("_ratio")
+    for _ in range(0, rounds if total else 0, UNCHECKED):
+        for _ in range(UNCHECKED):
+            off = F.lit(0.0)
+            for name in dimensions:
+                # A window holds the cells of one value: one row for each combination, however many documents it has.
+                kept = F.sum(F.col("tokens") * F.col("probability")).over(Window.partitionBy(name))
+                current = current.withColumn("_ratio", F.when(kept > 0, F.col(f"_target_{name}") / kept).otherwise(1.0))
+                current = current.withColumn("_off", F.greatest(off, F.abs(F.col("_ratio") - 1)))
+                current = current.withColumn("probability", F.least(F.lit(1.0), F.col("probability") * F.pow("_ratio", F.lit(stride))))
+                off = F.col("_off")
         current = stored(current, "cells")
-        off = reduce(DataFrame.unionAll, [s.select("_ratio") for s in steps]).agg(F.max(F.abs(F.col("_ratio") - 1))).first()[0]
-        if off <= tolerance:
+        most = current.agg(F.max("_off")).first()[0]
+        if most <= tolerance:
             break
-        stride, last = STRIDE if off > last / 2 else 1.0, off
-    return current
+        stride, last = STRIDE if most > last / 4 else 1.0, most
+    return current.select(*cells.columns, "probability")
 
 
 def mixed_sample(
