@@ -65,9 +65,9 @@ def _stored_lines(spark: SparkSession, root: str) -> DataFrame:
     """Land the downloaded files in a new folder, read them back and store every line with its ``status``."""
     out = output_folder(spark, "load_observations")
     landed = csv.land_files(read_table(spark, root, "csv_files", spread_small=True), f"{out}/files")
-    csv.store_manifest(landed, f"{out}/manifest")
-    lines = csv.sorted_lines(csv.split_lines(csv.read_landed(spark, f"{out}/files")))
-    write_partitioned(lines, f"{out}/lines", "status")
+    manifest = csv.store_manifest(landed, f"{out}/manifest")
+    lines = csv.sorted_lines(csv.split_lines(csv.read_landed(manifest, f"{out}/files")))
+    write_partitioned(lines, f"{out}/lines", "status", gather=False)
     return spark.read.schema(lines.schema).parquet(f"{out}/lines")
 
 
@@ -76,7 +76,8 @@ def load_observations(spark: SparkSession, root: str) -> DataFrame:
 
     Loaded rows and rejected lines are stored in one pass as one table with a
     ``status`` folder each; the loaded rows are returned. Loaded plus rejected
-    lines equal the data lines of the landed files.
+    lines equal the data lines of the landed files; rejected files without any
+    are recorded too.
     """
     return _stored_lines(spark, root).where(F.col("status") == "loaded").select(*csv.LOADED_NAMES, "path")
 
@@ -102,7 +103,7 @@ def combined_observations(spark: SparkSession, root: str) -> DataFrame:
     out = output_folder(spark, "combined_observations")
     files = read_table(spark, root, "csv_files", spread_small=True)
     lines = csv.sorted_lines(csv.split_lines(csv.latest_copies(files)))
-    write_partitioned(lines, f"{out}/lines", "status")
+    write_partitioned(lines, f"{out}/lines", "status", gather=False)
     loaded = spark.read.schema(lines.schema).parquet(f"{out}/lines").where(F.col("status") == "loaded")
     # The latest copy of a path is the one fetched last, so its time needs no file bodies.
     fetched = files.groupBy("path").agg(F.max("fetched_at").alias("loaded_at"))

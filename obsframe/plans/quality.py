@@ -48,7 +48,7 @@ def quarantine_bad_readings(spark: SparkSession, root: str) -> DataFrame:
     classified = q.classify_readings(readings(spark, root).select(*READING_COLUMNS))
     status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     split = classified.withColumn("status", status)
-    write_partitioned(split, out, "status")
+    write_partitioned(split, out, "status", gather=False)
     stored = spark.read.schema(split.schema).parquet(out)
     return stored.where(F.col("status") == "quarantine").select(*READING_COLUMNS, "reason", "bad_columns")
 

@@ -17,8 +17,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The 28 column names of a daily-summary file, in file order.
@@ -44,6 +43,9 @@ FIELD_PATTERN = r'"([^"]*)"'
 OPEN_FIELD_PATTERN = r'"([^"]*)"?'
 BOM = "\ufeff"
 
+#: Characters of file text that a task hands on at a time.
+READ_AT_ONCE = 1 << 23
+
 _SAFE_NAME = re.compile(r"^[^/\\]+$")
 
 
@@ -82,19 +84,26 @@ def latest_copies(files: DataFrame) -> DataFrame:
     return files.groupBy("path").agg(pick.alias("k")).select("path", "k.file_id", "k.year", "k.file_name", "k.body")
 
 
+def _filesystem(root: str):
+    """Arrow's access to the folder ``root``, and the folder's path there."""
+    from pyarrow import fs
+
+    uri = "/" + root[len("file:"):].lstrip("/") if root.startswith("file:") else root
+    filesystem, base = fs.FileSystem.from_uri(uri)
+    return filesystem, base.rstrip("/")
+
+
 def _write_files(root: str):
     def write(batches):
         import pandas as pd
-        from pyarrow import fs as pafs
 
-        uri = "/" + root[len("file:"):].lstrip("/") if root.startswith("file:") else root
-        filesystem, base = pafs.FileSystem.from_uri(uri)
+        filesystem, base = _filesystem(root)
         made = set()
         for pdf in batches:
             for year, name, body in zip(pdf["year"], pdf["file_name"], pdf["body"]):
                 if not _SAFE_NAME.match(name or "") or name in (".", ".."):
                     raise ValueError(f"unsafe file name {name!r}")
-                folder = f"{base.rstrip('/')}/{int(year)}"
+                folder = f"{base}/{int(year)}"
                 if folder not in made:
                     filesystem.create_dir(folder, recursive=True)
                     made.add(folder)
@@ -127,21 +136,34 @@ def store_manifest(manifest: DataFrame, path: str) -> DataFrame:
     return manifest.sparkSession.read.parquet(path)
 
 
-def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``*.csv`` under the year folders of ``root`` as ``path, body``, one row per file.
+def _read_files(root: str):
+    def read(batches):
+        import pandas as pd
 
-    ``path`` is ``<year>/<file_name>``. Files are read whole (a file is one
-    station-year), so a file's header and lines stay together. A folder that was
-    never written to holds no files.
+        filesystem, base = _filesystem(root)
+        for pdf in batches:
+            rows, size = [], 0
+            for path in pdf["path"]:
+                with filesystem.open_input_stream(f"{base}/{path}") as file:
+                    rows.append((path, file.read().decode("utf-8")))
+                size += len(rows[-1][1])
+                if size > READ_AT_ONCE:
+                    yield pd.DataFrame(rows, columns=["path", "body"])
+                    rows, size = [], 0
+            yield pd.DataFrame(rows, columns=["path", "body"])
+
+    return read
+
+
+def read_landed(manifest: DataFrame, root: str) -> DataFrame:
+    """The files that ``manifest`` (column ``path``) lists under ``root`` as ``path, body``, one row per file.
+
+    ``path`` is ``<year>/<file_name>``. Exactly the listed files are read,
+    whatever their names: none is skipped for a leading underscore, capitals
+    or spaces, and one that is gone fails the job. Files are read whole (a
+    file is one station-year), so a file's header and lines stay together.
     """
-    try:
-        raw = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], "path string, body string")
-    path = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
-    return raw.select(path.alias("path"), F.col("value").alias("body"))
+    return manifest.select("path").mapInPandas(_read_files(root), "path string, body string")
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -149,15 +171,18 @@ def split_lines(files: DataFrame) -> DataFrame:
 
     ``line_no`` counts data lines from 1 after the header. ``reason`` is NULL
     for a loadable line, ``bad_header`` for every line of a file whose header
-    is not the standard one, and ``bad_line`` for a malformed line. The header
-    check and the split run once per file, before the lines are exploded.
+    is not the standard one, and ``bad_line`` for a malformed line. A rejected
+    file without data lines has one row, whose ``line_no`` and ``line`` are
+    NULL. The header check and the split run once per file, before the lines
+    are exploded.
     """
     per_file = files.select("path", body_lines(F.col("body")).alias("_lines")).select(
         "path",
         F.coalesce(F.try_element_at(F.col("_lines"), F.lit(1)) == STANDARD_HEADER, F.lit(False)).alias("header_ok"),
         _data_lines(F.col("_lines")).alias("_data"),
     )
-    exploded = per_file.select("path", "header_ok", F.posexplode("_data").alias("pos", "line"))
+    exploded = per_file.select("path", "header_ok", F.posexplode_outer("_data").alias("pos", "line"))
+    exploded = exploded.where(F.col("line").isNotNull() | ~F.col("header_ok"))
     reason = F.when(~F.col("header_ok"), F.lit("bad_header")).when(
         ~F.col("line").rlike(GOOD_LINE_PATTERN), F.lit("bad_line")
     )
@@ -216,27 +241,3 @@ def sorted_lines(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The quarantine of :func:`split_lines`: ``path, line_no, line, reason`` of every line not loaded."""
     return lines.where(F.col("reason").isNotNull())
-
-
-def scan_csv_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """All headed ``*.csv`` files under the year folders of ``root`` with Spark's CSV reader, as text.
-
-    Every column is read as text (no inference) and named by the header;
-    ``enforceSchema`` is off, so each file's header is checked against the
-    others and a file with other or reordered columns fails the read instead
-    of being bound by position. Padding is kept. Columns get the loaded names
-    (``max_temp``, ``min_temp``, ...) and ``path`` is ``<year>/<file_name>``.
-    Use :func:`split_lines` instead to load files with damaged lines or
-    headers, which it quarantines rather than failing.
-    """
-    raw = spark.read.csv(
-        root,
-        header=True,
-        enforceSchema=False,
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-    path = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
-    return raw.select(*[F.col(h).alias(n) for h, n in zip(HEADER_NAMES, LOADED_NAMES)], path.alias("path"))

@@ -5,9 +5,9 @@ reads only that year's folder (partition pruning). Rows whose year is unknown
 go to the single folder Spark uses for NULL partition values and read back
 with a NULL year.
 
-Writes do not shuffle: each task sorts its rows by year and writes one file
-per year it holds, so a year holding a large share of the data is spread over
-many tasks instead of landing in one. Rewrites use dynamic partition
+Rows of a year are gathered before they are written, so the number of files
+follows the size of a year and not the number of tasks; adaptive execution
+splits large years over several tasks and puts small ones together. Rewrites use dynamic partition
 overwrite: the year folders being written are replaced and the others are
 left alone, so running a job again never duplicates rows.
 """
@@ -21,13 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def write_partitioned(df: DataFrame, root: str, column: str = "year", fmt: str = "parquet", **options: str) -> None:
+def write_partitioned(
+    df: DataFrame, root: str, column: str = "year", fmt: str = "parquet", gather: bool = True, **options: str
+) -> None:
     """Write ``df`` under ``root`` with one folder per value of ``column``, replacing those folders.
 
     Folders of values that the new rows do not contain are left as they were.
+    Without ``gather`` the rows are not shuffled and each task writes a file for
+    every value it holds, which suits columns of few values.
     """
     (
-        df.sortWithinPartitions(column)
+        (df.hint("rebalance", F.col(column)) if gather else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from obsframe.functions.parse import READING_COLUMNS
 from obsframe.plans.common import shared_folder
 from obsframe.sources import csv_files as csv
-from obsframe.sources.layout import read_by_year, read_padded_csv_by_year, with_year_field, write_by_year, write_padded_csv_by_year
+from obsframe.sources.layout import (
+    read_by_year,
+    read_padded_csv_by_year,
+    with_year_field,
+    write_by_year,
+    write_padded_csv_by_year,
+    write_partitioned,
+)
 
 HEADER = csv.STANDARD_HEADER
 
@@ -87,7 +94,7 @@ def test_land_files_byte_for_byte_and_rerun(spark):
     again = {r["path"]: r for r in csv.land_files(df, root).collect()}
     assert again == first
     assert sorted(os.listdir(os.path.join(local, "1930"))) == ["A.csv"]
-    back = {r["path"]: r["body"] for r in csv.read_landed(spark, root).collect()}
+    back = {r["path"]: r["body"] for r in csv.read_landed(csv.land_files(df, root), root).collect()}
     assert back == {"1930/A.csv": body, "1931/B.csv": "é\n"}
 
 
@@ -124,25 +131,28 @@ def test_padded_csv_round_trip_and_header_check(spark, sf0001):
         read_padded_csv_by_year(spark, root, "l_shipdate", ("l_tax", "l_quantity", "l_extendedprice", "l_discount")).collect()
 
 
-def test_scan_csv_dataset_reads_by_header(spark):
-    root = fresh(spark, "scan")
-    good = [
-        (1, "1930/A.csv", 1930, "A.csv", HEADER + "\n" + line("A", "1930-01-01", " -9.0") + "\n", "2021-01-01 00:00:00"),
-        (2, "1931/B.csv", 1931, "B.csv", HEADER + "\n" + line("B", "1931-01-01") + "\n" + line("B", "1931-01-02") + "\n", "2021-01-01 00:00:00"),
-    ]
-    df = spark.createDataFrame(good, "file_id long, path string, year int, file_name string, body string, t string")
-    csv.land_files(df.withColumn("fetched_at", F.to_timestamp_ntz("t")).drop("t"), root).collect()
-    rows = csv.scan_csv_dataset(spark, root).collect()
-    assert sorted((r["station"], r["path"]) for r in rows) == [("A", "1930/A.csv"), ("B", "1931/B.csv"), ("B", "1931/B.csv")]
-    assert [r["temp"] for r in rows if r["station"] == "A"] == [" -9.0"]
-    swapped = HEADER.replace('"TEMP"', '"X"').replace('"DEWP"', '"TEMP"').replace('"X"', '"DEWP"')
-    bad = spark.createDataFrame(
-        [(3, "1932/C.csv", 1932, "C.csv", swapped + "\n" + line("C", "1932-01-01") + "\n", "2021-01-01 00:00:00")],
-        "file_id long, path string, year int, file_name string, body string, t string",
-    )
-    csv.land_files(bad.withColumn("fetched_at", F.to_timestamp_ntz("t")).drop("t"), root).collect()
-    with pytest.raises(Exception):
-        csv.scan_csv_dataset(spark, root).collect()
+def test_files_load_under_their_own_path_whatever_their_names(spark, tmp_path):
+    from obsframe.plans import archive
+
+    names = ["A.csv", "_hidden.csv", ".dot.csv", "y.CSV", "a b.csv", "é%20+.csv", "plain", "-.csv"]
+    good, bad = HEADER + "\n" + line("A", "1930-01-01") + "\n", HEADER.replace("TEMP", "X")
+    bodies = [good] * len(names) + [bad, bad + "\n" + line("B", "1930-01-01"), "", HEADER]
+    rows = [(i, f"1930/{n}", 1930, n, b) for i, (n, b) in enumerate(zip([*names, "no lines.csv", "line.csv", "empty.csv", "header.csv"], bodies))]
+    files = spark.createDataFrame(rows, "file_id long, path string, year int, file_name string, body string")
+    files.withColumn("fetched_at", F.lit("2021-01-01").cast("timestamp_ntz")).write.parquet(f"{tmp_path}/csv_files.parquet")
+    assert sorted(r["path"] for r in archive.load_observations(spark, str(tmp_path)).collect()) == sorted(f"1930/{n}" for n in names)
+    rejected = {r["path"]: (r["line_no"], r["reason"]) for r in archive.rejected_observation_lines(spark, str(tmp_path)).collect()}
+    assert rejected == {
+        "1930/no lines.csv": (None, "bad_header"), "1930/line.csv": (1, "bad_header"), "1930/empty.csv": (None, "bad_header")
+    }
+
+
+def test_files_per_year_follow_the_data_size(spark):
+    root = fresh(spark, "few-files")
+    rows = spark.range(20_000, numPartitions=12).select("id", (1930 + F.col("id") % 5).cast("int").alias("year"))
+    write_partitioned(rows, root)
+    files = [r["f"] for r in spark.read.parquet(root).select(F.input_file_name().alias("f")).distinct().collect()]
+    assert len(files) == 5 and spark.read.parquet(root).count() == 20_000
 
 
 def test_load_job_stores_loaded_and_rejected_lines(spark, sf001):
