@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from obsframe.plans import orders, quality, readings
 
 
@@ -38,8 +40,11 @@ def test_no_python_evaluation_in_analyses(spark, sf001):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
 
 
-def test_odd_folder_present_or_skipped(data_dir):
-    assert os.path.isdir(os.path.join(data_dir, "sf0.01"))
+def test_jobs_take_the_odd_tables(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    assert readings.describe_by_year(spark, odd).count() > 0
 
 
 def test_sorted_measure_is_ascending_with_nulls_first(spark, sf001):

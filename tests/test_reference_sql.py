@@ -21,6 +21,8 @@ from obsframe.plans import (
     quality_sql,
     readings,
     readings_sql,
+    station_climate,
+    station_climate_sql,
     stations,
     stations_sql,
 )
@@ -33,6 +35,7 @@ PAIRS = (
     (orders, orders_sql),
     (stations, stations_sql),
     (climate, climate_sql),
+    (station_climate, station_climate_sql),
 )
 
 
