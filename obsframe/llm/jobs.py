@@ -85,7 +85,7 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.ToxicityModel:
     """A model of the labelled documents outside the held-out quarter (fold 2 of 4)."""
     labels = read_table(spark, root, "labels").filter(_fold("doc_id", 4) != 2)
-    return toxicity.fit_toxicity(toxicity.labelled_sample(docs, labels))
+    return toxicity.fit_toxicity(toxicity.labelled_sample(docs, labels), toxicity.corpus_spelling(docs))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

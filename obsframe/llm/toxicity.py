@@ -1,11 +1,11 @@
 """Toxicity scores that see through disguised spelling.
 
-A disguised word (``1d10t``, ``i.d.i.o.t``, ``idiooot``) is a clean word sent
-through a noisy channel. Its possible readings form a character lattice; the
-Viterbi path that a letter-pair language model finds word. Signs with spaces between them (``m 0 r 0 n``) are read with word breaks
-as possible steps. Restored words words are weighted by how often they and their beginnings
-occur in toxic and other labelled texts, and a logistic model of a text's
-strongest words gives the score.
+A disguised word (``1d10t``, ``i.d.i.o.t``, ``iddioot``) is a clean word sent
+through a noisy channel. Its possible readings form a character lattice, and a
+letter-pair language model finds the likeliest path. Signs with spaces between
+them (``m 0 r 0 n``) are read with word breaks as possible steps. Words are
+weighted by how often they and their beginnings occur in toxic and other
+labelled texts, and a logistic model of a text's strongest words gives the score.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsframe.llm.text import LOWER, columns, record_batch, slices, texts_of
+from obsframe.llm.text import LOWER, columns, record_batch, slices, texts_of, word_hashes
 
 #: Labelled rows the model is fitted on at most; a fixed sample by hash of the id.
 LABELLED_ROWS = 50_000
@@ -48,7 +48,12 @@ _MARKS = "".join(c for c in _EDGES if c not in LOOKALIKES)
 _SPACED = re.compile(rb"""(?<=[ "(])(?:[!-~]|[\xc3-\xdf][\x80-\xbf]|\xe2\x82\xac)(?: (?:[!-~]|[\xc3-\xdf][\x80-\xbf]|\xe2\x82\xac)){2,}(?=[.,!?:;"')]* )""")
 #: Signs that a word written with spaces has at most, and the log10 cost of a word that no text holds.
 _LONGEST, _UNKNOWN = 24, -2.0
-_TRIPLE = re.compile(r"(.)\1\1")
+_REPEATS = re.compile(r"(.)\1+")
+#: Letters below this code point have statistics: Latin ones. Other characters end a word.
+_CODES = 0x250
+_IS_LETTER = np.array([chr(c).isalpha() for c in range(_CODES)] + [False])
+#: Bytes of words kept, everything else a space.
+_WORDS_ONLY = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 _STRONGEST = 3
 _PRIOR_ROWS = 10.0
 
@@ -71,6 +76,14 @@ class LetterModel:
             -math.log10(max(2, sum(firsts.values()))),
         )
 
+    def single(self, word: str) -> str:
+        """The likeliest spelling of a word of letters only.
+
+        Repeated letters are all that can be wrong with it, and every run of
+        them is decided for itself: no lattice is needed.
+        """
+        return _REPEATS.sub(lambda run: run[0] if self.pairs.get(run[1] * 2, self.unseen) >= REPEATED else run[1], word)
+
     def restored(self, word: str) -> str:
         """The likeliest clean spelling of ``word``: the best path through the lattice of its readings."""
         paths: dict[str, tuple[float, tuple | None]] = {" ": (0.0, None)}
@@ -124,16 +137,16 @@ def _readings(word: bytes, letters: LetterModel) -> set[str]:
     core = text.strip(_EDGES)
     if not any(map(str.isalpha, core)):
         return {core}
-    clean = core.isalpha() and not _TRIPLE.search(core)
-    found = {core if clean else letters.restored(text.rstrip(".,!?:;\"')"))}
+    found = {core, letters.single(core)} if core.isalpha() else {letters.restored(text.rstrip(".,!?:;\"')"))}
     whole = text.strip(_MARKS)
     if whole[0] in LOOKALIKES or whole[-1] in LOOKALIKES:
         found.add(letters.restored(whole))
     return found
 
 
-def _word_slot(word: str) -> int:
-    return zlib.crc32(b"=" + word.encode()) % SLOTS
+def _word_slots(texts: list[bytes | None]) -> np.ndarray:
+    """A slot for every word of the texts."""
+    return (word_hashes((t or b"").translate(_WORDS_ONLY) for t in texts)[0] % np.uint64(SLOTS)).astype(np.int64)
 
 
 def _slots(word: str) -> list[int]:
@@ -171,12 +184,56 @@ def _weights(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     return (np.log(p / (1 - p)) - math.log(share / (1 - share))).astype(np.float32)
 
 
+@dataclass
+class Spelling:
+    """How words are spelt in a corpus: its letter pairs, and the log10 share of each word by slot."""
+
+    letters: LetterModel
+    known: np.ndarray
+
+    def share_of(self, word: str) -> float:
+        return float(self.known[_word_slots([word.encode()])[0]]) if word.isalpha() else -math.inf
+
+
+def _letter_pairs(text: str) -> np.ndarray:
+    """How often each Latin letter follows each other one; number ``_CODES`` stands for the edge of a word."""
+    codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "replace"), "<u4"), _CODES).astype(np.int64)
+    codes[~_IS_LETTER[codes]] = _CODES
+    return np.bincount(codes[:-1] * (_CODES + 1) + codes[1:], minlength=(_CODES + 1) ** 2)
+
+
+def corpus_spelling(docs: DataFrame, text: str = "text") -> Spelling:
+    """Letter pairs and word frequencies of all texts of ``docs``. Labels play no part."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, pairs = np.zeros(SLOTS, np.int64), np.zeros((_CODES + 1) ** 2, np.int64)
+        for batch in slices(batches):
+            texts = texts_of(batch)
+            words += np.bincount(_word_slots(texts), minlength=SLOTS)
+            plain = b" ".join([b"", *(t for t in texts if t), b""]).translate(LOWER)
+            pairs += _letter_pairs(plain.decode("utf-8", "replace"))
+        # Pairs get the numbers below zero.
+        for first, counts in ((0, words), (-len(pairs), pairs)):
+            there = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_pydict({"key": there + first, "n": counts[there]})
+
+    found = columns(docs, text=text).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    key, n = (found[c].to_numpy() for c in ("key", "n"))
+    known = np.full(SLOTS, -np.inf, np.float32)
+    known[key[key >= 0]] = np.log10(n[key >= 0] / max(1, n[key >= 0].sum()))
+    pairs = Counter()
+    for pair, times in zip((key[key < 0] + (_CODES + 1) ** 2).tolist(), n[key < 0].tolist()):
+        letters = "".join(" " if c == _CODES else chr(c) for c in divmod(pair, _CODES + 1))
+        if letters != "  ":
+            pairs[letters] = times
+    return Spelling(LetterModel.of(pairs), known)
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
-    letters: LetterModel
+    spelling: Spelling
     coefficients: np.ndarray
-    known: np.ndarray  # log10 share of each word among the words of all texts, by slot
 
     def scores(self, texts: list[bytes | None], kept: _Kept) -> np.ndarray:
         if not self.coefficients[1:].any():
@@ -184,7 +241,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(_strongest(texts, kept) @ self.coefficients)))
 
     def weight_of(self, word: bytes) -> float:
-        words = self.separated(word) if b" " in word else _readings(word, self.letters)
+        words = self.separated(word) if b" " in word else _readings(word, self.spelling.letters)
         slots = [s for w in words for s in _slots(w)]
         return float(self.weights[slots].max()) if slots else 0.0
 
@@ -195,8 +252,8 @@ class ToxicityModel:
             return []
         best: list[tuple[float, int, str]] = [(0.0, 0, "")] + [(-math.inf, 0, "")] * len(signs)
         for start in range(len(signs)):
-            for end, (score, word) in enumerate(self.letters.beginnings(signs[start : start + _LONGEST]), start + 1):
-                total = best[start][0] + max(score + _UNKNOWN, float(self.known[_word_slot(word)]) if word else -math.inf)
+            for end, (score, word) in enumerate(self.spelling.letters.beginnings(signs[start : start + _LONGEST]), start + 1):
+                total = best[start][0] + max(score + _UNKNOWN, self.spelling.share_of(word))
                 if total > best[end][0]:
                     best[end] = total, start, word
         words, at = [], len(signs)
@@ -229,79 +286,43 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return b
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", rows: int = LABELLED_ROWS) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, spelling: Spelling, text: str = "text", label: str = "toxic", rows: int = LABELLED_ROWS) -> ToxicityModel:
     """Learn from rows with a text and a 0/1 label; the caller bounds how many there are.
 
     Words are counted on the executors. Rows with a NULL label are left out.
     Without rows of both labels every text gets the share of toxic rows.
     """
     source = columns(labelled, text=text, label=label).filter("label IN (0, 1)").withColumn("label", F.col("label").cast("int"))
-    part = 1 << 15
+    letters = spelling.letters
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs: Counter = Counter()
-
         def slots(word: bytes) -> list[int]:
             plain = _plain(word)
-            if plain.isalpha() and b" " not in word:
-                pairs.update(map("".join, zip(" " + plain, plain + " ")))
-            return _slots(plain)
+            return [s for w in {plain, letters.single(plain)} for s in _slots(w)]
 
-        # Rows: texts with the feature that are clean, that are toxic, and texts with the word written without spaces.
-        kept, counts, n = _Kept(slots), np.zeros((3, SLOTS), np.int32), [0, 0]
-        whole = _Kept(lambda word: _word_slot(_plain(word)))
+        # Texts with the feature by label; the last column counts all texts.
+        kept, counts = _Kept(slots), np.zeros((2, SLOTS + 1), np.int64)
         for batch in slices(batches):
             labels = batch.column(batch.schema.get_field_index("label")).to_pylist()
             for y, body in zip(labels, texts_of(batch)):
-                n[y] += 1
-                words = _words(body)
-                counts[y, list({s for w in words for s in kept[w]})] += 1
-                counts[2, list({whole[w] for w in words if b" " not in w})] += 1
-        if any(n):
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "part": list(range(SLOTS // part)),
-                    "counts": [counts[:, a : a + part].tobytes() for a in range(0, SLOTS, part)],
-                    "clean": [n[0]] + [0] * (SLOTS // part - 1),
-                    "toxic": [n[1]] + [0] * (SLOTS // part - 1),
-                    "pairs": [list(pairs)] + [[]] * (SLOTS // part - 1),
-                    "times": [list(pairs.values())] + [[]] * (SLOTS // part - 1),
-                },
-                schema=pa.schema([("part", pa.int32()), ("counts", pa.binary()), ("clean", pa.int64()), ("toxic", pa.int64()), ("pairs", pa.list_(pa.string())), ("times", pa.list_(pa.int64()))]),
-            )
-
-    def add(table: pa.Table) -> pa.Table:
-        pairs: Counter = Counter()
-        for names, times in zip(table["pairs"].to_pylist(), table["times"].to_pylist()):
-            pairs.update(dict(zip(names, times)))
-        total = sum(np.frombuffer(c, np.int32) for c in table["counts"].to_pylist())
-        return pa.table(
-            {
-                "part": pa.array([table["part"][0].as_py()], pa.int32()),
-                "counts": pa.array([total.tobytes()], pa.binary()),
-                "clean": [sum(table["clean"].to_pylist())],
-                "toxic": [sum(table["toxic"].to_pylist())],
-                "pairs": pa.array([list(pairs)], pa.list_(pa.string())),
-                "times": pa.array([list(pairs.values())], pa.list_(pa.int64())),
-            }
-        )
-
-    schema = "part int, counts binary, clean long, toxic long, pairs array<string>, times array<long>"
-    parts = sorted(source.mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect(), key=lambda r: r["part"])
-    clean_rows, toxic_rows = sum(r["clean"] for r in parts), sum(r["toxic"] for r in parts)
-    letters = LetterModel.of(Counter({p: n for r in parts for p, n in zip(r["pairs"], r["times"])}))
+                counts[y, list({s for w in _words(body) for s in kept[w]} | {SLOTS})] += 1
+        there = np.flatnonzero(counts.any(axis=0))
+        yield pa.RecordBatch.from_pydict({"slot": there, "clean": counts[0, there], "toxic": counts[1, there]})
+
+    counted = source.mapInArrow(count, "slot long, clean long, toxic long").groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    table = counted.toArrow()
+    clean, toxic = np.zeros((2, SLOTS + 1), np.int64)
+    clean[table["slot"].to_numpy()], toxic[table["slot"].to_numpy()] = table["clean"].to_numpy(), table["toxic"].to_numpy()
+    (clean, clean_rows), (toxic, toxic_rows) = ((n[:-1], int(n[-1])) for n in (clean, toxic))
     if not clean_rows or not toxic_rows:
         odds = 10.0 if toxic_rows else -10.0
-        return ToxicityModel(np.zeros(SLOTS, np.float32), letters, np.array([odds] + [0.0] * _STRONGEST), np.zeros(SLOTS, np.float32))
-    clean, toxic, whole = np.concatenate([np.frombuffer(r["counts"], np.int32).reshape(3, -1) for r in parts], axis=1)
-    known = np.full(SLOTS, -np.inf, np.float32)
-    known[whole > 0] = np.log10(whole[whole > 0] / whole.sum())
+        return ToxicityModel(np.zeros(SLOTS, np.float32), spelling, np.array([odds] + [0.0] * _STRONGEST))
     share = toxic_rows / (clean_rows + toxic_rows)
     # A labelled text is weighed by what the other texts say: its own count is taken off.
     without = (_weights(toxic, clean - 1, share), _weights(toxic - 1, clean, share))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = [_Kept(ToxicityModel(w, letters, np.zeros(1), known).weight_of) for w in without]
+        kept = [_Kept(ToxicityModel(w, spelling, np.zeros(1)).weight_of) for w in without]
         for batch in slices(batches):
             labels = batch.column(batch.schema.get_field_index("label")).to_pylist()
             rows = [_strongest([body], kept[y])[0].tolist() for y, body in zip(labels, texts_of(batch))]
@@ -309,7 +330,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
 
     found = source.mapInArrow(weigh, "label int, row array<double>").limit(rows).toPandas()
     fitted = _logistic(np.array(found["row"].tolist()), found["label"].to_numpy(float))
-    return ToxicityModel(_weights(toxic, clean, share), letters, fitted, known)
+    return ToxicityModel(_weights(toxic, clean, share), spelling, fitted)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", score: str = "toxicity") -> DataFrame:

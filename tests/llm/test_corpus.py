@@ -128,12 +128,12 @@ def test_toxicity_restores_and_scores(spark):
         toxic = i % 6 == 0
         rows.append((i, " ".join([*rng.choice(words, 30), *(["grumblor"] if toxic else [])]), int(toxic)))
     labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(toxicity.labelled_sample(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic")))
-    assert model.letters.restored("grumb10r") == "grumblor"
-    asked = ["x grumblor y", "x grumb10r y", "so g r u m b l o r it is", "clean words here", "", None]
+    model = toxicity.fit_toxicity(toxicity.labelled_sample(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic")), toxicity.corpus_spelling(labelled))
+    assert model.spelling.letters.restored("grumb10r") == "grumblor"
+    asked = ["x grumbblor y", "x ggrummblooor y", "x grumblor y", "x grumb10r y", "so g r u m b l o r it is", "clean words here", "", None]
     got = toxicity.with_toxicity(spark.createDataFrame([(t, "old") for t in asked], "text string, toxicity string"), model)
     scores = [r.toxicity for r in got.collect()]
-    assert min(scores[:3]) >= toxicity.THRESHOLD > max(scores[3:])
+    assert min(scores[:5]) >= toxicity.THRESHOLD > max(scores[5:])
     # Invented spellings of the invented word above.
     hidden = ["x $nag! y", "so g r u m b 1 0 r it is", "so a g r u m b l o r it", "g r u m b l 0 r.", "x grumb|o+ y"]
     assert model.separated(b"a g r u m b 1 0 r") == ["a", "grumblor"]
@@ -141,7 +141,7 @@ def test_toxicity_restores_and_scores(spark):
     assert [r.toxicity >= toxicity.THRESHOLD for r in got.collect()] == [False, True, True, True, True]
     edges = toxicity.LetterModel.of(Counter({p: 9 for w in ("stupid", "idiot", "ass") for p in map("".join, zip(" " + w, w + " "))}))
     assert [w in toxicity._readings(s, edges) for s, w in ((b"$tupid", "stupid"), (b"!diot,", "idiot"), (b"a$$", "ass"))] == [True] * 3
-    assert toxicity.with_toxicity(labelled.limit(0), toxicity.fit_toxicity(labelled.limit(0))).count() == 0
+    assert toxicity.with_toxicity(labelled.limit(0), toxicity.fit_toxicity(labelled.limit(0), toxicity.corpus_spelling(labelled.limit(0)))).count() == 0
 
 
 def test_mixture_reaches_its_targets(spark):
