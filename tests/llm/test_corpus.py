@@ -291,10 +291,52 @@ def test_licence_notices_run_across_lines(spark):
     texts = [f"\n\n{gpl}\n{gap}\n{gpl}", bsd, scattered]
     rows = licenses.with_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [[(b.label, b.line, b.containment) for b in r.licenses.blocks] for r in rows] == [
-        [("gpl-3", 2, 1.0), ("gpl-3", 6, 1.0)], [("bsd", 0, 1.0)], []
+        [("gpl", 2, 1.0), ("gpl", 6, 1.0)], [("bsd", 0, 1.0)], []
     ]
 
 
+def test_licences_are_told_apart(spark):
+    lesser = "modify it under the terms of the GNU Lesser General Public\n * License as published by the Free Software Foundation; either\n * version 2.1 of the License"
+    notices = {
+        "Released under the BSD License.": ["bsd"],
+        "released under the Apache License": ["apache"],
+        "Licensed under the Apache License, Version 2.0 (the License)": ["apache-2"],
+        "This text is licensed under CC BY 4.0.": ["cc-by"],
+        "licensed under CC BY-SA 4.0": ["cc-by-sa"],
+        "licensed under CC BY-NC 4.0": ["cc-by-nc"],
+        "licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
+        "Licensed under a Creative Commons Attribution-ShareAlike license": ["cc-by-sa"],
+        "licensed under the GNU General Public License, version 2": ["gpl-2"],
+        "licensed under the GNU Lesser General Public License version 3": ["lgpl-3"],
+        "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991\n\n Copyright (C) 1989": ["gpl-2"],
+        "Apache License\nVersion 2.0, January 2004\nhttp": ["apache-2"],
+        lesser: ["lgpl-2.1"],
+        "released under the Some Other License": [],
+        "released under the terms by a friend of the general": [],
+    }
+    rows = licenses.with_licenses(spark.createDataFrame([(t,) for t in notices], "text string")).collect()
+    assert {r.text: sorted({b.label for b in r.licenses.blocks}) for r in rows} == notices
+
+
+def test_licence_blocks_equal_a_search_of_all_windows(spark):
+    rng = np.random.default_rng(12)
+    pool = sorted({w for notices in licenses.TEMPLATES.values() for _, text in notices for w in licenses.words_of(text)})
+    bodies = [licenses.words_of(text) for notices in licenses.TEMPLATES.values() for _, text in notices]
+    ordered = licenses.ordered_templates(spark.createDataFrame([("gnu license",)], "text string"), licenses.TEMPLATES, 0.8)
+    found = 0
+    for _ in range(300):
+        words = list(rng.choice(pool, 10)) + bodies[rng.integers(len(bodies))] + list(rng.choice(pool, 10))
+        words = [bytes(w) for w in words if rng.random() > 0.1]
+        for t in ordered:
+            hits = [i for i, w in enumerate(words) if w in t.prefix]
+            windows = [set(words[i : i + t.span]) for i in range(len(words))]
+            shares = [len(w & set(t.words)) / len(t.words) for w in windows if t.names <= w and len(w & set(t.words)) >= 0.8 * len(t.words) - 1e-9]
+            got = t.places(words, hits)
+            assert bool(got) == bool(shares) and max([s for _, s in got], default=0) == pytest.approx(max(shares, default=0))
+            found += bool(got)
+    assert found > 200
+
+
 def test_nearest_vectors_against_all_pairs(spark):
     x = np.random.default_rng(8).normal(size=(400, 32))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
