@@ -2,11 +2,15 @@
 
 ``run(spark, root)`` takes ``<root>/documents.parquet`` through the stages in
 order. Every stage reads what the one before it kept; all but the last return
-the columns of ``documents``.
+the columns of ``documents``. Ids may be missing or repeated: whether a row is a
+copy is decided for the row, not for its id. Rows without a text count as empty,
+and NULL sources and languages are values like others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +18,11 @@ from obsframe.llm import exact_dedup, jobs, near_dedup, packing, toxicity
 from obsframe.sources.scratch import stored
 
 
-def _only(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in a row of ``decisions``."""
-    ids = decisions.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi")
+def _kept_rows(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``decide`` keeps; each row is known by a number of its own."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    kept = decide(numbered, doc_id="_row").filter("kept").select(F.col("doc_id").alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,12 +33,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each distinct text."""
-    return _only(docs, exact_dedup.duplicate_texts(docs).filter("kept"))
+    return _kept_rows(docs, exact_dedup.duplicate_texts)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _only(docs, near_dedup.near_duplicates(docs).filter("kept"))
+    return _kept_rows(docs, near_dedup.near_duplicates)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsframe.llm.components import connected_components
 from obsframe.llm.text import columns, mixed, powers, record_batch, slices, texts_of, word_hashes
+from obsframe.operators.components import connected_components
 from obsframe.sources.scratch import stored
 
 SHINGLE_WORDS = 5
@@ -27,6 +27,9 @@ BANDS = 32
 #: Values of a band: the minima and maxima of half as many permutations.
 BAND_VALUES = 4
 
+#: Texts of at most so many shingles have more bands: their minimum and maximum are often the same shingle, so a band tells less.
+FEW_SHINGLES, MORE_BANDS = 16, 3
+
 #: Slots of the filter that tells which documents have a candidate; its size does not grow with the corpus.
 FILTER_SLOTS = 1 << 25
 
@@ -48,9 +51,9 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, n
 def _signatures(shingles: np.ndarray, counts: np.ndarray, bands: int) -> np.ndarray:
     """One row of ``bands`` bucket names per text; every text needs a shingle."""
     permutations = bands * BAND_VALUES // 2
-    rng = np.random.default_rng(7)
-    factors = rng.integers(1, 2**63, permutations, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    shifts = rng.integers(0, 2**63, permutations, dtype=np.uint64)
+    # The same permutations come first, however many there are.
+    factors, shifts = np.random.default_rng(7).integers(1, 2**63, (permutations, 2), dtype=np.uint64).T
+    factors = factors * np.uint64(2) + np.uint64(1)
     values = np.empty((2 * permutations, len(counts)), np.uint64)
     ends = np.cumsum(counts)
     at = 0
@@ -85,9 +88,13 @@ def _describe(bands: int):
             words, counts = word_hashes(texts_of(batch))
             shingles, n = shingle_hashes(words, counts)
             some = n > 0
-            names = np.zeros((len(n), bands), np.uint64)
-            if some.any():
-                names[some] = _signatures(shingles, n[some], bands)
+            few = some & (n <= FEW_SHINGLES)
+            names = np.zeros((len(n), MORE_BANDS * bands), np.uint64)
+            for chosen, number in ((some & ~few, bands), (few, MORE_BANDS * bands)):
+                if chosen.any():
+                    names[chosen, :number] = _signatures(shingles[np.repeat(chosen, n)], n[chosen], number)
+            numbers = np.where(few, MORE_BANDS * bands, np.where(some, bands, 0))
+            there = np.arange(names.shape[1]) < numbers[:, None]
             sets = list(_distinct(shingles, n))
             content = [
                 np.array([len(s), s.sum(dtype=np.uint64), mixed(s * np.uint64(0x94D049BB133111EB)).sum(dtype=np.uint64)], np.uint64).tobytes()
@@ -99,7 +106,7 @@ def _describe(bands: int):
                 n_shingles=[len(s) for s in sets],
                 content=content,
                 bands=pa.ListArray.from_arrays(
-                    np.concatenate(([0], np.cumsum(some * bands))).astype(np.int32), names[some].ravel().view(np.int64)
+                    np.concatenate(([0], np.cumsum(numbers))).astype(np.int32), names[there].view(np.int64)
                 ),
             )
 
