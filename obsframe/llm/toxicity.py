@@ -54,6 +54,8 @@ _CODES = 0x250
 _IS_LETTER = np.array([chr(c).isalpha() for c in range(_CODES)] + [False])
 #: Bytes of words kept, everything else a space.
 _WORDS_ONLY = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
+#: Checksum that whole words go on from, which tells them from beginnings.
+_WHOLE = zlib.crc32(b"=")
 _STRONGEST = 3
 _PRIOR_ROWS = 10.0
 
@@ -151,8 +153,19 @@ def _word_slots(texts: list[bytes | None]) -> np.ndarray:
 
 def _slots(word: str) -> list[int]:
     """Slots of a word's features: itself and its beginnings of four to six letters."""
-    parts = {"=" + word, *(word[:n] for n in (4, 5, 6) if len(word) >= n)} if word else ()
-    return [zlib.crc32(p.encode()) % SLOTS for p in parts]
+    if not word:
+        return []
+    body = word.encode()
+    found = [zlib.crc32(body, _WHOLE) % SLOTS]
+    crc = done = 0
+    for letters in (4, 5, 6):
+        if len(word) < letters:
+            break
+        end = letters if len(body) == len(word) else len(word[:letters].encode())
+        crc = zlib.crc32(body[done:end], crc)  # goes on from the beginning before
+        done = end
+        found.append(crc % SLOTS)
+    return found
 
 
 def _words(text: bytes | None) -> set[bytes]:
@@ -191,8 +204,9 @@ class Spelling:
     letters: LetterModel
     known: np.ndarray
 
-    def share_of(self, word: str) -> float:
-        return float(self.known[_word_slots([word.encode()])[0]]) if word.isalpha() else -math.inf
+    def shares(self, words: list[str]) -> list[float]:
+        """Of each word; words are made of letters only."""
+        return self.known[_word_slots([" ".join(words).encode()])].tolist()
 
 
 def _letter_pairs(text: str) -> np.ndarray:
@@ -243,19 +257,24 @@ class ToxicityModel:
     def weight_of(self, word: bytes) -> float:
         words = self.separated(word) if b" " in word else _readings(word, self.spelling.letters)
         slots = [s for w in words for s in _slots(w)]
-        return float(self.weights[slots].max()) if slots else 0.0
+        return max(map(self.weights.item, slots)) if slots else 0.0
 
     def separated(self, run: bytes) -> list[str]:
         """The likeliest words that the single signs of ``run`` spell: a word may end after each of them."""
         signs = run.decode("utf-8", "replace").replace(" ", "")
         if not any(map(str.isalpha, signs)):
             return []
+        steps = [
+            (start, end, score, word)
+            for start in range(len(signs))
+            for end, (score, word) in enumerate(self.spelling.letters.beginnings(signs[start : start + _LONGEST]), start + 1)
+        ]
+        shares = iter(self.spelling.shares([word for *_, word in steps if word]))
         best: list[tuple[float, int, str]] = [(0.0, 0, "")] + [(-math.inf, 0, "")] * len(signs)
-        for start in range(len(signs)):
-            for end, (score, word) in enumerate(self.spelling.letters.beginnings(signs[start : start + _LONGEST]), start + 1):
-                total = best[start][0] + max(score + _UNKNOWN, self.spelling.share_of(word))
-                if total > best[end][0]:
-                    best[end] = total, start, word
+        for start, end, score, word in steps:
+            total = best[start][0] + max(score + _UNKNOWN, next(shares) if word else -math.inf)
+            if total > best[end][0]:
+                best[end] = total, start, word
         words, at = [], len(signs)
         while at:
             _, at, word = best[at]
