@@ -6,10 +6,13 @@ Reading a text moves through the automaton once from left to right and adds up
 the weights of the arcs taken.
 
 The whole automaton may be larger than any machine. Texts are dealt into blocks
-of bounded size; a block sends each distinct word and pair it holds, with how
-often it counts for training, to the task that adds up that key over all
-blocks, and gets the totals back. With them it builds just the part of the
-automaton that its own texts can reach.
+of bounded size; a block asks for the total of each distinct word and pair it
+holds, naming how often it counts for training there. Requests are added up in
+steps: each step puts the requests of a few blocks together and cuts them into
+finer ranges of keys, until a range holds the requests of all blocks. The totals
+go back the same way. So every task stays as small as a block, and the number of
+rows exchanged grows in proportion to the corpus. With the totals a block builds
+just the part of the automaton that its own texts can reach.
 """
 
 from __future__ import annotations
@@ -23,9 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsframe.llm.text import columns, mixed, record_batch, slices, texts_of, word_hashes
+from obsframe.sources.scratch import stored
 
 #: Bytes of text in a block, about.
 BLOCK_BYTES = 8 << 20
+#: Most blocks whose requests are put together in one step, and most ranges that a request is cut into.
+FAN_OUT = 64
 #: Weight of the word model against a state's own counts, in words.
 PRIOR_WORDS = 500.0
 
@@ -130,6 +136,88 @@ def _parts(keys: np.ndarray, n: int) -> list[tuple[int, int, int]]:
     return [(int(part[a]) if b else 0, a, b) for a, b in zip(edges, edges[1:])]
 
 
+def _steps(blocks: int) -> tuple[int, int]:
+    """How many steps bring the requests of all blocks together, and how many of them each step joins."""
+    steps = 1
+    while FAN_OUT**steps < blocks:
+        steps += 1
+    return steps, next(fan for fan in range(1, FAN_OUT + 1) if fan**steps >= blocks)
+
+
+_REQUESTS = "sender long, receiver long, part long, keys binary, times binary"
+_ANSWERS = "sender long, part long, whole long, totals binary"
+
+
+def _requests(sender: int, keys: np.ndarray, times: np.ndarray, fan: int, ranges: int) -> pa.Table:
+    """A row for each range of keys: ``receiver`` and ``part`` name the task that puts it together with others."""
+    shares = _parts(keys, ranges)
+    return pa.table(
+        {
+            "sender": np.full(len(shares), sender, np.int64),
+            "receiver": np.full(len(shares), sender // fan, np.int64),
+            "part": pa.array([p for p, _, _ in shares], pa.int64()),
+            "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in shares], pa.binary()),
+            "times": pa.array([_packed(times[a:b]) for _, a, b in shares], pa.binary()),
+        }
+    )
+
+
+def _together(requests: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of several requests, each request key's place among them, and where requests end."""
+    keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in requests["keys"].to_pylist()]
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return distinct, place, np.cumsum([len(k) for k in keys])
+
+
+def _sums(requests: pa.Table, place: np.ndarray, size: int) -> np.ndarray:
+    times = np.concatenate([_unpacked(t) for t in requests["times"].to_pylist()])
+    return np.bincount(place, weights=times, minlength=size).astype(np.int64)
+
+
+def _answers(requests: pa.Table, totals: np.ndarray, ends: np.ndarray, fan: int) -> pa.Table:
+    """The totals of each request's keys; ``whole`` is the range that the sender had cut up."""
+    return pa.table(
+        {
+            "sender": requests["sender"],
+            "part": requests["part"],
+            "whole": requests["part"].to_numpy() // fan,
+            "totals": pa.array([_packed(t) for t in np.split(totals, ends[:-1])], pa.binary()),
+        }
+    )
+
+
+def _in_order(answers: pa.Table) -> np.ndarray:
+    return np.concatenate([_unpacked(t) for t in answers.sort_by("part")["totals"].to_pylist()])
+
+
+def _totals(requests: DataFrame, steps: int, fan: int) -> DataFrame:
+    """For every request of the blocks, the sums of its keys' times over all blocks."""
+
+    def join(ranges: int):
+        def run(table: pa.Table) -> pa.Table:
+            keys, place, _ = _together(table)
+            return _requests(table["receiver"][0].as_py(), keys, _sums(table, place, len(keys)), fan, ranges)
+
+        return run
+
+    def add(table: pa.Table) -> pa.Table:
+        keys, place, ends = _together(table)
+        return _answers(table, _sums(table, place, len(keys))[place], ends, fan)
+
+    def hand_back(table: pa.Table, answers: pa.Table) -> pa.Table:
+        _, place, ends = _together(table)
+        return _answers(table, _in_order(answers)[place], ends, fan)
+
+    waiting = []
+    for step in range(2, steps + 1):
+        waiting.append(stored(requests, "requests"))
+        requests = waiting[-1].groupBy("receiver", "part").applyInArrow(join(fan**step), _REQUESTS)
+    answers = requests.groupBy("receiver", "part").applyInArrow(add, _ANSWERS)
+    for earlier in reversed(waiting):
+        answers = earlier.groupBy("receiver", "part").cogroup(answers.groupBy("sender", "whole")).applyInArrow(hand_back, _ANSWERS)
+    return answers
+
+
 def text_log_probabilities(
     docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", prior: float = PRIOR_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -147,6 +235,7 @@ def text_log_probabilities(
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     n_train, n_words, n_texts, size = _training_totals(source, int(spark.conf.get("spark.sql.shuffle.partitions")))
     blocks = max(1, -(-size // block_bytes))
+    steps, fan = _steps(blocks)
     dealt = source.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)))
 
     def keys_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -159,33 +248,11 @@ def text_log_probabilities(
         _, counts, keys, place = keys_of(table)
         learnt = np.repeat(table["train"].to_numpy(), counts)
         times = np.bincount(place[np.tile(learnt, 2)], minlength=len(keys))
-        shares = _parts(keys, blocks)
-        return pa.table(
-            {
-                "block": pa.array([table["block"][0].as_py()] * len(shares), pa.int64()),
-                "part": pa.array([p for p, _, _ in shares], pa.int64()),
-                "keys": pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in shares], pa.binary()),
-                "times": pa.array([_packed(times[a:b]) for _, a, b in shares], pa.binary()),
-            }
-        )
-
-    def add(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpacked(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        times = np.concatenate([_unpacked(t) for t in table["times"].to_pylist()])
-        totals = np.bincount(place, weights=times, minlength=len(distinct)).astype(np.int64)[place]
-        return pa.table(
-            {
-                "block": table["block"],
-                "part": table["part"],
-                "totals": pa.array([_packed(t) for t in np.split(totals, np.cumsum(list(map(len, keys)))[:-1])], pa.binary()),
-            }
-        )
+        return _requests(table["block"][0].as_py(), keys, times, fan, fan)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, counts, keys, _ = keys_of(texts)
-        seen = np.concatenate([_unpacked(t) for t in answers.sort_by("part")["totals"].to_pylist()])
-        automaton = BackoffAutomaton(keys, seen, n_texts, n_train, n_words, prior)
+        automaton = BackoffAutomaton(keys, _in_order(answers), n_texts, n_train, n_words, prior)
         firsts = np.cumsum(counts) - counts
         return pa.table(
             {
@@ -198,10 +265,9 @@ def text_log_probabilities(
             }
         )
 
-    asked = dealt.groupBy("block").applyInArrow(ask, "block long, part long, keys binary, times binary")
-    answers = asked.groupBy("part").applyInArrow(add, "block long, part long, totals binary")
+    answers = _totals(dealt.groupBy("block").applyInArrow(ask, _REQUESTS), steps, fan)
     return (
         dealt.groupBy("block")
-        .cogroup(answers.groupBy("block"))
+        .cogroup(answers.groupBy("sender"))
         .applyInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     )

@@ -261,16 +261,25 @@ def test_repeated_passages_without_sentence_ends_are_cut(spark):
     assert rows[4].text == texts[4].replace(short + " ", "")
 
 
-def test_log_probabilities_match_a_count_of_all_words(docs):
+@pytest.mark.parametrize("fan_out", [64, 3])
+def test_log_probabilities_match_a_count_of_all_words(docs, monkeypatch, fan_out):
+    monkeypatch.setattr(language_model, "FAN_OUT", fan_out)
     train = {i for i in range(len(_texts())) if zlib.crc32(str(i).encode()) % 7 != 2}
     tokens = {i: [*re.findall(f"[^{SPACES}]+", (t or "").lower()), None] for i, t in enumerate(_texts())}
     count = Counter(w for i in train for w in tokens[i])
-    total = sum(count.values())
-    rows = language_model.text_log_probabilities(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2, block_bytes=50_000).collect()
+    pairs = Counter(p for i in train for p in zip(["", *tokens[i]], tokens[i]))
+    total, prior = sum(count.values()), language_model.PRIOR_WORDS
+    size = sum(len((t or "").encode()) for t in _texts())
+    rows = language_model.text_log_probabilities(docs, F.crc32(F.col("doc_id").cast("string")) % 7 != 2, block_bytes=size // 14).collect()
+    assert len(rows) == len(_texts())
     for r in rows:
-        base = sum(log10((count[w] + 1) / (total + len(count) + 1)) for w in tokens[r.doc_id])
+        base = score = 0.0
+        for before, word in zip(["", *tokens[r.doc_id]], tokens[r.doc_id]):
+            root = (count[word] + 1) / (total + len(count) + 1)
+            base += log10(root)
+            score += log10((pairs[before, word] + prior * root) / ((count[before] if before else len(train)) + prior))
         assert r.base_score == pytest.approx(base) and r.train_tokens == total and r.n_tokens == len(tokens[r.doc_id])
-        assert r.score < 0
+        assert r.score == pytest.approx(score)
 
 
 def test_licence_templates_and_phrases(spark):
