@@ -73,6 +73,28 @@ def test_gaps_are_filled_from_near_stations(spark):
     assert [(r.date.day, r.measured, r.x) for r in found] == [(1, True, 8.0), (2, False, pytest.approx(13.0)), (3, False, None), (4, True, 12.0)]
 
 
+def test_gaps_among_many_near_stations_make_no_rows_of_pairs(spark, monkeypatch):
+    """Sixty crowded stations miss a day each; the estimates equal those of a plain loop over all pairs."""
+    pairs = {(r.station, r.other): r.km for r in nearby.near_stations(_crowd(spark), 1200).collect()}
+    monkeypatch.setattr(nearby, "near_stations", None)
+    monkeypatch.setattr(nearby, "PAIRS_AT_ONCE", 7)
+    value = {(i, d): float(i * d % 11) for i in range(60) for d in range(1, 6) if d != 2 + i % 3}
+    days = [(f"s{i}", date(1930, 1, d), x) for (i, d), x in value.items()]
+    usual = {i: sum(value.get((i, d), 0.0) for d in range(1, 6)) / 4 for i in range(60)}
+    found = nearby.gapless_series(spark.createDataFrame(days, DAYS), _crowd(spark), "x").where("not measured").collect()
+    assert len(found) == 60
+    for row in found:
+        i, d = int(row.station[1:]), row.date.day
+        near = [(1 - pairs[row.station, f"s{j}"] / 1200, value[j, d] - usual[j]) for j in range(60) if (j, d) in value and (row.station, f"s{j}") in pairs]
+        wanted = usual[i] + sum(w * x for w, x in near) / sum(w for w, _ in near)
+        assert row.x == pytest.approx(wanted, rel=1e-9)
+
+
+def _crowd(spark):
+    places = [(f"s{i}", 60.0 + i * 7 % 20, (175.0 + i * 3 % 17 + 180) % 360 - 180) for i in range(60)]
+    return spark.createDataFrame(places, "station string, latitude double, longitude double")
+
+
 def test_rain_events_link_over_days_and_stations(spark):
     """a and b are near, so their days form one event; two days later a new one begins, and far is on its own."""
     places = spark.createDataFrame(PLACES, "station string, latitude double, longitude double")
