@@ -28,15 +28,29 @@ from obsframe.functions.parse import (
     unreadable_text,
 )
 from obsframe.operators.summary import restrict_to_listed
+from obsframe.sources.scratch import stored
+
+
+#: Digests of repeated rows that are sent to every executor, 8 bytes each; with more, all rows are exchanged.
+MOST_SENT = 8_000_000
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:
     """One row per distinct row (all columns equal, NULLs equal to NULLs).
 
-    Spark removes repeats inside each task before the shuffle, so a row
-    repeated many times crosses the network at most once per task.
+    Only digests of 8 bytes are exchanged for all rows. A row whose digest
+    occurs once has no repeat and stays where it is; the others are exchanged
+    and compared whole, so different rows with one digest are both kept.
     """
-    return df.dropDuplicates()
+    digest = F.xxhash64(*df.columns)
+    repeated = df.select(digest.alias("_digest")).groupBy("_digest").count().where(F.col("count") > 1).select("_digest")
+    repeated = stored(repeated, "repeated-rows")
+    if repeated.count() > MOST_SENT:
+        return df.dropDuplicates()
+    marked = df.withColumn("_digest", digest)
+    single = marked.join(F.broadcast(repeated), "_digest", "left_anti").drop("_digest")
+    several = marked.join(F.broadcast(repeated), "_digest", "left_semi").drop("_digest")
+    return single.unionByName(several.dropDuplicates())
 
 
 def _is_merge_key(date_col: str) -> Column:

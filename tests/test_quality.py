@@ -92,3 +92,17 @@ def test_missing_profile_classes_add_up(spark):
         assert r["nulls"] + r["empties"] + r["codes"] + r["numbers"] + r["junks"] == r["rows"]
     temp1930 = prof.where("measure = 'temp' AND year = 1930").collect()[0]
     assert (temp1930["codes"], temp1930["junks"]) == (1, 0)
+
+
+def test_only_rows_with_a_repeat_are_exchanged_whole(spark, capsys, monkeypatch):
+    """Four texts and NULLs, one row three times; with one digest for all rows the result is the same."""
+    rows = [("a", None), (None, "a"), ("a", "b"), ("a", "b"), ("a", "b"), (None, None)]
+    df = spark.createDataFrame(rows, "x string, y string")
+    found = q.dedup_exact(df)
+    assert len(found.collect()) == 4 and set(map(tuple, found.collect())) == set(rows)
+    found.explain()
+    assert "LeftAnti" in capsys.readouterr().out
+    monkeypatch.setattr(q.F, "xxhash64", lambda *columns: F.lit(1).cast("long"))
+    assert sorted(map(str, q.dedup_exact(df).collect())) == sorted(map(str, found.collect()))
+    monkeypatch.setattr(q, "MOST_SENT", 0)
+    assert sorted(map(str, q.dedup_exact(df).collect())) == sorted(map(str, found.collect()))
