@@ -20,6 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obsframe.sources.settings import session_setting
+
+#: Files that a task may hold open when it writes rows in the order in which they come.
+OPEN_FILES = 8
+
 
 def write_partitioned(
     df: DataFrame, root: str, column: str = "year", fmt: str = "parquet", gather: bool = True, **options: str
@@ -28,17 +33,22 @@ def write_partitioned(
 
     Folders of values that the new rows do not contain are left as they were.
     Without ``gather`` the rows are not shuffled and each task writes a file for
-    every value it holds, which suits columns of few values.
+    every value it holds, which suits columns of few values. The files are open
+    side by side, so the rows need no sorting, which would put whole tables on disk.
     """
-    (
+    writer = (
         (df.hint("rebalance", F.col(column)) if gather else df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
         .partitionBy(column)
         .format(fmt)
-        .save(root)
     )
+    if gather:
+        writer.save(root)
+        return
+    with session_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
+        writer.save(root)
 
 
 def write_by_year(df: DataFrame, root: str, date: Column, fmt: str = "parquet") -> None:

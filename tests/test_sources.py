@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from obsframe.functions.parse import READING_COLUMNS
 from obsframe.plans.common import shared_folder
 from obsframe.sources import csv_files as csv
+from obsframe.sources import layout, settings
 from obsframe.sources.layout import (
     read_by_year,
     read_padded_csv_by_year,
@@ -165,3 +167,20 @@ def test_load_job_stores_loaded_and_rejected_lines(spark, sf001):
     total = sum(r["data_lines"] for r in csv.validate_files(latest).collect())
     assert loaded.count() + rejected.count() == total
     assert set(r["reason"] for r in rejected.collect()) <= {"bad_header", "bad_line"}
+
+
+def test_rows_are_stored_by_status_without_being_sorted(spark, tmp_path, monkeypatch):
+    """Spark sorts rows before a write by folder unless it may keep several files open."""
+    name, held = "spark.sql.maxConcurrentOutputFileWriters", []
+
+    @contextmanager
+    def noted(*setting):
+        with settings.session_setting(*setting):
+            held.append(int(spark.conf.get(name)))
+            yield
+
+    monkeypatch.setattr(layout, "session_setting", noted)
+    df = spark.range(10).selectExpr("id", "if(id % 2 = 0, 'even', 'odd') status").coalesce(1)
+    layout.write_partitioned(df, str(tmp_path / "out"), "status", gather=False)
+    assert held == [layout.OPEN_FILES] and int(spark.conf.get(name)) == 0
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "out")).collect())) == sorted(map(tuple, df.collect()))
