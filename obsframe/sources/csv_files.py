@@ -20,6 +20,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsframe.sources.settings import session_setting
+
 # The 28 column names of a daily-summary file, in file order.
 HEADER_NAMES = (
     "STATION", "DATE", "LATITUDE", "LONGITUDE", "ELEVATION", "NAME",
@@ -46,6 +48,9 @@ BOM = "\ufeff"
 #: Characters of file text that a task hands on at a time.
 READ_AT_ONCE = 1 << 23
 
+#: Files that a task takes from Spark at a time to write them.
+WRITTEN_AT_ONCE = 32
+
 _SAFE_NAME = re.compile(r"^[^/\\]+$")
 
 
@@ -131,8 +136,12 @@ def land_files(files: DataFrame, root: str) -> DataFrame:
 
 
 def store_manifest(manifest: DataFrame, path: str) -> DataFrame:
-    """Run the landing once by storing its manifest as Parquet at ``path``; returns the stored manifest."""
-    manifest.write.mode("overwrite").parquet(path)
+    """Run the landing once by storing its manifest as Parquet at ``path``; returns the stored manifest.
+
+    File texts reach the Python workers a few at a time, so their memory does not grow with the number of files.
+    """
+    with session_setting(manifest.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", WRITTEN_AT_ONCE):
+        manifest.write.mode("overwrite").parquet(path)
     return manifest.sparkSession.read.parquet(path)
 
 

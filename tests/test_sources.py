@@ -169,6 +169,20 @@ def test_load_job_stores_loaded_and_rejected_lines(spark, sf001):
     assert set(r["reason"] for r in rejected.collect()) <= {"bad_header", "bad_line"}
 
 
+def test_file_texts_reach_the_writer_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    """A hundred made-up files in one task; the setting for it is gone afterwards."""
+    def writer(root):
+        return lambda batches: (pdf.assign(bytes=len(pdf))[["path", "file_id", "bytes"]] for pdf in batches)
+
+    monkeypatch.setattr(csv, "_write_files", writer)
+    files = spark.range(100).selectExpr("id file_id", "1930 year", "id || '.csv' file_name", "'1930/' || id path", "'x' body", "now() fetched_at")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    landed = csv.land_files(files.coalesce(1), str(tmp_path / "files"))
+    stored = csv.store_manifest(landed.coalesce(1), str(tmp_path / "manifest")).collect()
+    assert len(stored) == 100 and max(r.bytes for r in stored) <= csv.WRITTEN_AT_ONCE
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_rows_are_stored_by_status_without_being_sorted(spark, tmp_path, monkeypatch):
     """Spark sorts rows before a write by folder unless it may keep several files open."""
     name, held = "spark.sql.maxConcurrentOutputFileWriters", []
