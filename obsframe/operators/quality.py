@@ -35,6 +35,20 @@ from obsframe.sources.scratch import stored
 MOST_SENT = 8_000_000
 
 
+def split_repeated(df: DataFrame, digest: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose ``digest`` (a long) occurs once, and all others.
+
+    Only the digests are exchanged; the rows stay where they are. With more
+    than ``MOST_SENT`` repeated digests all rows count as others.
+    """
+    repeated = df.select(digest.alias("_digest")).groupBy("_digest").count().where(F.col("count") > 1).select("_digest")
+    repeated = stored(repeated, "repeated-rows")
+    if repeated.count() > MOST_SENT:
+        return df.where(F.lit(False)), df
+    marked = df.withColumn("_digest", digest)
+    return tuple(marked.join(F.broadcast(repeated), "_digest", how).drop("_digest") for how in ("left_anti", "left_semi"))
+
+
 def dedup_exact(df: DataFrame) -> DataFrame:
     """One row per distinct row (all columns equal, NULLs equal to NULLs).
 
@@ -42,14 +56,7 @@ def dedup_exact(df: DataFrame) -> DataFrame:
     occurs once has no repeat and stays where it is; the others are exchanged
     and compared whole, so different rows with one digest are both kept.
     """
-    digest = F.xxhash64(*df.columns)
-    repeated = df.select(digest.alias("_digest")).groupBy("_digest").count().where(F.col("count") > 1).select("_digest")
-    repeated = stored(repeated, "repeated-rows")
-    if repeated.count() > MOST_SENT:
-        return df.dropDuplicates()
-    marked = df.withColumn("_digest", digest)
-    single = marked.join(F.broadcast(repeated), "_digest", "left_anti").drop("_digest")
-    several = marked.join(F.broadcast(repeated), "_digest", "left_semi").drop("_digest")
+    single, several = split_repeated(df, F.xxhash64(*df.columns))
     return single.unionByName(several.dropDuplicates())
 
 
@@ -77,6 +84,19 @@ def latest_per_station_day(df: DataFrame, date_col: str = "date") -> DataFrame:
     return merged.dropDuplicates().unionByName(unmerged.dropDuplicates())
 
 
+def merge_station_days(df: DataFrame, date_col: str = "date") -> DataFrame:
+    """The rows of :func:`latest_per_station_day`, for tables in which few station-days have several rows.
+
+    A row that is alone in its station-day is current as it is. Only the
+    others are exchanged and compared.
+    """
+    key = _is_merge_key(date_col)
+    # Exact repeats of rows that are not merged agree in their loading time too.
+    digest = F.when(key, F.xxhash64("station", date_col)).otherwise(F.xxhash64("station", date_col, "loaded_at"))
+    single, several = split_repeated(df, digest)
+    return single.where(~key | F.col("loaded_at").isNotNull()).unionByName(latest_per_station_day(several, date_col))
+
+
 def classify_readings(df: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Add ``reason`` and ``bad_columns`` to each reading.
 

@@ -64,6 +64,18 @@ def test_merge_ignores_arrival_order_and_is_idempotent(spark):
     assert as_set(twice) == expected
 
 
+def test_merge_exchanges_only_station_days_with_several_rows(spark, monkeypatch):
+    """Two rows stay out: C's, and that of the unknown station with a loading time of its own; A's undated rows share theirs."""
+    df = spark.createDataFrame([*ROWS, reading("C", "1930-01-01", T1)], SCHEMA).withColumn("date", observation_date())
+    expected = as_set(q.latest_per_station_day(df))
+    compared, whole = [], q.latest_per_station_day
+    monkeypatch.setattr(q, "latest_per_station_day", lambda rows, date_col: compared.append(rows.count()) or whole(rows, date_col))
+    assert as_set(q.merge_station_days(df)) == expected
+    monkeypatch.setattr(q, "MOST_SENT", 0)
+    assert as_set(q.merge_station_days(df)) == expected
+    assert compared == [10, 12]
+
+
 def test_correction_log(spark):
     df = spark.createDataFrame(ROWS, SCHEMA).withColumn("date", observation_date())
     log = {(r["station"], r["date"]): r for r in q.correction_log(df).collect()}
