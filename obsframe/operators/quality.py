@@ -107,7 +107,7 @@ def classify_readings(df: DataFrame, measures: Sequence[str] = MEASURES) -> Data
     """
     bad_columns = F.concat_ws(",", *[F.when(unreadable_text(m), F.lit(m)) for m in measures])
     reason = F.when(observation_date("obs_date").isNull(), F.lit("bad_date")).when(
-        bad_columns != "", F.lit("bad_number")
+        F.col("bad_columns") != "", F.lit("bad_number")
     )
     return df.withColumn("bad_columns", bad_columns).withColumn("reason", reason).select(
         *df.columns, "reason", "bad_columns"

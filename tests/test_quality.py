@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 
 from pyspark.sql import functions as F
 
@@ -95,6 +96,14 @@ def test_classify_and_split(spark):
     assert q.clean(classified).count() + q.quarantined(classified).count() == len(rows)
 
 
+def test_classification_is_small_enough_to_be_compiled(spark, capsys):
+    """The JVM runs methods of more than 8000 bytes uncompiled, several times slower."""
+    rows = spark.createDataFrame(ROWS, SCHEMA)
+    q.classify_readings(rows).withColumn("status", F.col("reason").isNull()).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_missing_profile_classes_add_up(spark):
     codes = spark.createDataFrame([(m, "9999.9", "u", "m") for m in MEASURES], "measure string, missing_code string, unit string, meaning string")
     rows = ROWS + [reading("C", "1930-02-02", T1, temp="9999.90", dewp="  ")]
