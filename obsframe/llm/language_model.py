@@ -7,12 +7,13 @@ the weights of the arcs taken.
 
 The whole automaton may be larger than any machine. Texts are dealt into blocks
 of bounded size; a block asks for the total of each distinct word and pair it
-holds, naming how often it counts for training there. Requests are added up in
-steps: each step puts the requests of a few blocks together and cuts them into
-finer ranges of keys, until a range holds the requests of all blocks. The totals
-go back the same way. So every task stays as small as a block, and the number of
-rows exchanged grows in proportion to the corpus. With the totals a block builds
-just the part of the automaton that its own texts can reach.
+holds, naming how often it counts for training there. Requests are cut into
+ranges of keys, one for each block, and a range is added up over all blocks. With
+more than ``FAN_OUT`` blocks this takes steps: each puts the requests of that many
+blocks together and cuts them into finer ranges, until a range holds the requests
+of all blocks. The totals go back the same way. So every task stays as small as a
+block, and no block sends more than ``FAN_OUT`` rows in a step. With the totals a
+block builds just the part of the automaton that its own texts can reach.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ from obsframe.sources.scratch import stored
 
 #: Bytes of text in a block, about.
 BLOCK_BYTES = 8 << 20
-#: Most blocks whose requests are put together in one step, and most ranges that a request is cut into.
-FAN_OUT = 64
+#: Most blocks whose requests are put together in one step, and most ranges that a request is cut into. Every step
+#: stores and exchanges all requests once more, so one has to do for tens of GB; a range then still holds over 100 keys.
+FAN_OUT = 8192
 #: Weight of the word model against a state's own counts, in words.
 PRIOR_WORDS = 500.0
 

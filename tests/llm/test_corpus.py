@@ -376,3 +376,13 @@ def test_few_and_tied_vectors_are_all_found(spark):
             near = sorted((-float(x[i] @ x[q]), i) for i in use if i != q)[:20]
             assert got.get(q, []) == [(i, -s) for s, i in near], (n, q)
     assert neighbours.nearest_vectors(df.limit(0), F.col("vec_id") % 20 == 0).collect() == []
+
+
+def test_requests_of_many_blocks_are_exchanged_once(spark, monkeypatch):
+    """Storing them costs their size on disk again, and a second exchange of the texts."""
+    df = spark.createDataFrame([(i, " ".join(_words(i, 20))) for i in range(300)], "doc_id long, text string")
+    kept = []
+    monkeypatch.setattr(language_model, "stored", lambda rows, name: kept.append(name) or rows)
+    size = df.agg(F.sum(F.length("text"))).first()[0]
+    assert language_model.text_log_probabilities(df, F.lit(True), block_bytes=size // 80).count() == 300
+    assert not kept
