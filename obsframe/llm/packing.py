@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +23,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from obsframe.llm.text import LOWER, PLAIN_SPACES, columns, record_batch, slices, texts_of
-from obsframe.sources.scratch import stored
+from obsframe.llm.text import LOWER, PIECE_BYTES, PLAIN_SPACES, columns, record_batch, slices, texts_of
+from obsframe.sources.scratch import small_batches, stored
 
 CAPACITY = 2048
 #: Words whose token ids a task keeps at most.
 CACHED_WORDS = 1 << 19
+#: Texts that a task is given at once, in bytes; a longer text comes alone.
+BATCH_BYTES = 4 * PIECE_BYTES
 _PUNCTUATION = b".,!?:;%$&*#"
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(path: str):
+    """The tokenizer of a file; a Python worker reads it once for all its tasks."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class _WordIds(dict):
     """Token ids (little-endian uint32 bytes) of words, found when first asked for."""
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
         super().__init__({b"": b""})
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = _tokenizer(path)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) > CACHED_WORDS:
@@ -85,7 +94,7 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = _WordIds(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-        for batch in slices(batches):
+        for batch in slices(batches, limit=PIECE_BYTES):
             rows: dict[str, list] = {name: [] for name in schema.names}
             for key, body in zip(batch.column(batch.schema.get_field_index("doc_id")).to_pylist(), texts_of(batch)):
                 ids = word_ids(cache, body or b"") + end
@@ -137,7 +146,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     columns are passed on, but for earlier ones of the two names. An empty
     table gives an empty one.
     """
-    rows = stored(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    with small_batches(pieces.sparkSession, BATCH_BYTES):
+        rows = stored(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()), "pieces")
     rows = rows.withColumn("_task", F.shiftright("_row", 33)).withColumn("_length", F.col(f"`{length}`").cast("long"))
     per_task = rows.groupBy("_task", "_length").agg(F.count(F.lit(1)).alias("n"))
     counts = np.zeros(capacity + 1, np.int64)

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,8 +117,8 @@ def slices(batches: Iterable[pa.RecordBatch], name: str = "text", limit: int = 8
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = np.array([len(t or b"") for t in texts_of(batch, name)], dtype=np.int64)
-        part = np.cumsum(sizes) // limit
+        sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(name))), 0)  # copies no text
+        part = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)

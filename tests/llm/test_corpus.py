@@ -9,6 +9,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,18 @@ def test_packing_keeps_every_token(docs):
     assert len(places) <= 1.05 * sum(r.length for r in rows) / 256 + 1
 
 
+def test_packing_takes_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"length": [1], "bytes": [batch.nbytes]})
+
+    before = spark.conf.getAll
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    found = [r.bytes for r in packing.pack(texts.mapInArrow(sizes, "length long, bytes long")).collect()]
+    assert sum(found) > 30_000_000 and max(found) < 1.1 * packing.BATCH_BYTES
+    assert spark.conf.getAll == before
+
+
 def test_toxicity_restores_and_scores(spark):
     words = _words(4, 400)
     rng = np.random.default_rng(4)
